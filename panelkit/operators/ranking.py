@@ -47,11 +47,11 @@ def global_rank(
     max_buckets: int = 256,
     samples_per_bucket: int = 64,
     seed: int = 17,
-) -> DataFrame:
+) -> tuple[DataFrame, int]:
     """Add ``rank_col`` = 1-based position of each row in ascending ``order`` over the
     whole frame.  ``order`` columns must be non-null; rows equal in all of them get
     consecutive ranks in an arbitrary order.  Runs two small actions (a count and a
-    bounded sample) to choose the buckets."""
+    bounded sample) to choose the buckets.  Returns the ranked frame and the row count."""
     order = list(order)
     n = df.count()
     if n <= rows_per_bucket:
@@ -66,18 +66,19 @@ def global_rank(
     w = Window.partitionBy("__bucket").orderBy(*order)
     ranked = bucketed.withColumn("__rn", F.row_number().over(w))
     if not splits:
-        return ranked.withColumnRenamed("__rn", rank_col).drop("__bucket")
+        return ranked.withColumnRenamed("__rn", rank_col).drop("__bucket"), n
     sizes = bucketed.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__size"))
     # One row per bucket (at most max_buckets rows): a bounded broadcast.
     offsets = sizes.withColumn(
         "__offset",
         F.sum("__size").over(Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)),
     ).select("__bucket", F.coalesce("__offset", F.lit(0)).alias("__offset"))
-    return (
+    out = (
         ranked.join(F.broadcast(offsets), "__bucket")
         .withColumn(rank_col, F.col("__rn") + F.col("__offset"))
         .drop("__bucket", "__rn", "__offset")
     )
+    return out, n
 
 
 def quantile_probabilities(k: int) -> list[float]:

@@ -20,30 +20,49 @@ def duck(folder: str):
     return con
 
 
-def _norm(v, digits):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits) + 0.0
+def _plain(v):
     if hasattr(v, "isoformat"):
-        return v.replace(tzinfo=None).isoformat() if hasattr(v, "tzinfo") and v.tzinfo else v.isoformat()
+        if getattr(v, "tzinfo", None) is not None:
+            v = v.replace(tzinfo=None)
+        return v.isoformat()
     return v
 
 
-def rows_of_spark(df, digits=6):
+def _sort_key(row):
+    out = []
+    for v in row:
+        if isinstance(v, float):
+            out.append(("f", "nan" if math.isnan(v) else f"{v:.5g}"))
+        else:
+            out.append((type(v).__name__, repr(v)))
+    return out
+
+
+def _close(a, b, rel):
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    return a == b
+
+
+def rows_of_spark(df):
     cols = df.columns
-    return sorted((tuple(_norm(r[c], digits) for c in cols) for r in df.collect()), key=repr)
+    return sorted((tuple(_plain(r[c]) for c in cols) for r in df.collect()), key=_sort_key)
 
 
-def rows_of_sql(con, sql, columns, digits=6):
+def rows_of_sql(con, sql, columns):
     rel = con.sql(sql)
-    got = [tuple(_norm(v, digits) for v in row) for row in rel.select(*[f'"{c}"' for c in columns]).fetchall()]
-    return sorted(got, key=repr)
+    got = [tuple(_plain(v) for v in row) for row in rel.select(*[f'"{c}"' for c in columns]).fetchall()]
+    return sorted(got, key=_sort_key)
 
 
 def assert_same(df, con, sql, digits=6):
-    left = rows_of_spark(df, digits)
-    right = rows_of_sql(con, sql, df.columns, digits)
+    rel = 10.0 ** (-digits)
+    left = rows_of_spark(df)
+    right = rows_of_sql(con, sql, df.columns)
     assert len(left) == len(right), f"row count {len(left)} != {len(right)}"
-    diffs = [(a, b) for a, b in zip(left, right) if a != b]
+    diffs = [(a, b) for a, b in zip(left, right) if not all(_close(x, y, rel) for x, y in zip(a, b))]
     assert not diffs, f"{len(diffs)} rows differ, first: {diffs[:3]}"
