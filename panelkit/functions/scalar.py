@@ -55,7 +55,7 @@ def year_of(col) -> Column:
 def is_calendar_yyyymmdd(col) -> Column:
     """True when the text is exactly eight ASCII digits forming a real Gregorian date."""
     c = _c(col)
-    d = F.try_to_date(c, F.lit("yyyyMMdd"))
+    d = F.try_to_date(c, "yyyyMMdd")
     return F.coalesce(c.rlike("^[0-9]{8}$") & d.isNotNull() & (F.date_format(d, "yyyyMMdd") == c), F.lit(False))
 
 
