@@ -86,7 +86,7 @@ def read_csv_with_preamble(
     title is kept.  The rest is parsed by ``from_csv`` against ``schema``; blank lines give
     no rows and a trailing delimiter only adds an ignored empty field.
     """
-    files = spark.read.option("wholetext", "true").option("encoding", encoding).text(path)
+    files = spark.read.option("encoding", encoding).text(path, wholetext=True)
     lines = files.select(F.posexplode(F.split("value", r"\r?\n")).alias("pos", "line"))
     body = lines.where(F.col("pos") > skip_lines).where(F.length(F.trim("line")) > 0)
     parsed = body.select(F.from_csv("line", schema.simpleString(), {"sep": sep}).alias("r")).select("r.*")
