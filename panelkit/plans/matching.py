@@ -4,13 +4,33 @@ matched samples and flags, and effects on the matched units."""
 
 from __future__ import annotations
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.operators.matching import (
+    arm_covariances,
+    box_lists,
+    deferred_acceptance,
+    knn_lists,
+    pooled_precision,
+    whiten,
+    whitening,
+)
+from panelkit.operators.ranking import global_rank
 from panelkit.operators.spatial import arm_units, nearest_within_levels, pairs_within, spatial_buffer
+from panelkit.session import reliable_checkpoint
 
 BUFFER_KM = 30.0
 ARM = "treat_quintil"
+ARMS = {"tercil": "treat_tercil", "quartil": "treat_quartil", "quintil": "treat_quintil"}
+CALIPER_SD = 0.25
+# Matching covariates: education index, phone density, log population, log GDP per head,
+# homicide rate (population and GDP per head enter as ln(1 + x)).
+X = ["__x0", "__x1", "__x2", "__x3", "__x4"]
+PAIR_COLUMNS = ["id_tratado", "id_controle", "cod_regiao", "distancia", "par"]
 
 
 def close_control_pairs(table: DataFrame, arm: str = ARM, km: float = BUFFER_KM) -> DataFrame:
@@ -39,6 +59,104 @@ def buffered_sample(table: DataFrame, arm: str = ARM, km: float = BUFFER_KM) ->
     return spatial_buffer(table, arm, km)
 
 
+def matching_units(sample: DataFrame, arm: str = ARM) -> DataFrame:
+    """Distinct (id, arm, region, covariates) units of a buffered sample; ``uid`` tells
+    apart rows of one id that carry different covariates."""
+    units = sample.select(
+        "id_municipio", F.col(arm).cast("int").alias("__arm"), "cod_regiao",
+        F.col("idhm_e").cast("double").alias("__x0"), F.col("densidade_tel").cast("double").alias("__x1"),
+        F.log1p(F.col("populacao").cast("double")).alias("__x2"),
+        F.log1p(F.col("pib_per_capita").cast("double")).alias("__x3"),
+        F.col("taxa_homicidio").cast("double").alias("__x4"),
+    ).where(F.col("__arm").isin(0, 1)).distinct()
+    return units.withColumn("uid", F.concat_ws("|", "id_municipio", *[F.col(c).cast("string") for c in X]))
+
+
+def _empty_pairs(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], "id_tratado string, id_controle string, cod_regiao string, distancia double, par int")
+
+
+def greedy_match(units: DataFrame, caliper_sd: float | None = None, score: DataFrame | None = None,
+                 score_caliper_sd: float | None = None, k: int = 16, cols: list[str] = X) -> DataFrame:
+    """Greedy 1:1 regional matching without replacement on Mahalanobis distance.
+
+    Treated units choose in ascending id order, each taking the nearest untaken control
+    of its region (ties by smallest control id).  ``caliper_sd`` allows only pairs within
+    that many sample standard deviations on every covariate; ``score`` (uid, score) with
+    ``score_caliper_sd`` allows only pairs within that many deviations of the score."""
+    spark = units.sparkSession
+    units = reliable_checkpoint(units)
+    precision = pooled_precision(arm_covariances(units, cols))
+    if precision is None:
+        return _empty_pairs(spark)
+    z = whiten(units, cols, whitening(precision))
+    zc = [f"__z{i}" for i in range(len(cols))]
+    base = z.select("uid", "id_municipio", "__arm", F.col("cod_regiao").alias("__s"), *cols, *zc)
+    if score is not None:
+        base = base.join(score.select("uid", F.col("score").alias("__score")), "uid", "left")
+    base = reliable_checkpoint(base)
+    treated = base.where(F.col("__arm") == 1).withColumnRenamed("uid", "tid")
+    controls = base.where(F.col("__arm") == 0).withColumnRenamed("uid", "cid")
+    if caliper_sd is not None:
+        sds = base.agg(*[F.stddev_samp(c).alias(c) for c in cols]).collect()[0]
+        widths = [caliper_sd * (sds[c] or 0.0) for c in cols]
+        prefs, extend = box_lists(treated, controls, len(zc), cols, widths), None
+    elif score is not None:
+        sd = base.agg(F.stddev_samp("__score")).collect()[0][0] or 0.0
+        prefs, extend = box_lists(treated, controls, len(zc), ["__score"], [score_caliper_sd * sd]), None
+    else:
+        sizes = {"k": k}
+        prefs = knn_lists(treated, controls, len(zc), k)
+
+        def extend(ids: DataFrame) -> DataFrame:
+            sizes["k"] *= 4
+            return knn_lists(treated.join(ids, "tid", "left_semi"), controls, len(zc), sizes["k"])
+
+    priority, _ = global_rank(treated.select("tid", "id_municipio"), ["id_municipio", "tid"], rank_col="prio")
+    matches = deferred_acceptance(prefs, priority.select("tid", "prio"), extend)
+    named = matches.join(treated.select("tid", F.col("id_municipio").alias("id_tratado"), F.col("__s").alias("cod_regiao")),
+                         "tid").join(controls.select("cid", F.col("id_municipio").alias("id_controle")), "cid")
+    named = named.join(priority.select("tid", "prio"), "tid")
+    ranked, _ = global_rank(named, ["prio"], rank_col="par")
+    return ranked.select("id_tratado", "id_controle", "cod_regiao", F.col("dist").alias("distancia"),
+                         F.col("par").cast("int").alias("par"))
+
+
+def propensity_scores(units: DataFrame, max_abs_logit: float = 30.0) -> DataFrame:
+    """Unpenalised logistic regression of the arm on an intercept and the covariates,
+    fitted by distributed maximum likelihood; empty when the fit diverges (separation)."""
+    spark = units.sparkSession
+    data = VectorAssembler(inputCols=X, outputCol="__f").transform(units.withColumn("__label", F.col("__arm").cast("double")))
+    model = LogisticRegression(featuresCol="__f", labelCol="__label", regParam=0.0, maxIter=500, tol=1e-12,
+                               standardization=True).fit(data)
+    scored = model.transform(data).select(
+        "uid", "id_municipio", F.col("__arm").alias("treat_quintil"),
+        vector_to_array("probability")[1].alias("score"), vector_to_array("rawPrediction")[1].alias("logit"))
+    scored = reliable_checkpoint(scored)
+    worst = scored.agg(F.max(F.abs("logit"))).collect()[0][0]
+    if worst is None or worst > max_abs_logit:
+        return spark.createDataFrame([], "uid string, id_municipio string, treat_quintil int, score double, logit double")
+    return scored
+
+
+def matched_sample(sample: DataFrame, pairs: DataFrame, arm: str = ARM) -> DataFrame:
+    """Buffered-sample rows of the matched units of both arms with their pair number and
+    unit weights."""
+    members = pairs.select(F.col("id_tratado").alias("id_municipio"), F.lit(1).alias("__a"), "par").unionByName(
+        pairs.select(F.col("id_controle").alias("id_municipio"), F.lit(0).alias("__a"), "par"))
+    joined = sample.join(members, (sample["id_municipio"] == members["id_municipio"]) & (sample[arm] == members["__a"]))
+    return joined.select(*[sample[c] for c in sample.columns], F.col("par").cast("int").alias("subclass"),
+                         F.lit(1.0).alias("weights"))
+
+
+def matched_flags(table: DataFrame, pairs: DataFrame, flag: str = "keep_match_quintil") -> DataFrame:
+    """Every master-table row with a 0/1 flag for membership (by id) in the matched pairs."""
+    ids = pairs.select(F.col("id_tratado").alias("id_municipio")).unionByName(
+        pairs.select(F.col("id_controle").alias("id_municipio"))).distinct().withColumn("__m", F.lit(1))
+    return table.join(ids, "id_municipio", "left").select(
+        *table.columns, F.coalesce("__m", F.lit(0)).cast("int").alias(flag))
+
+
 # ---- jobs over a data folder -------------------------------------------------------------
 
 def _table(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,6 +177,69 @@ def buffered_sample_job(spark: SparkSession, folder: str) -> DataFrame:
     return buffered_sample(_table(spark, folder))
 
 
+def _buffered(spark: SparkSession, folder: str, arm: str = ARM) -> DataFrame:
+    return reliable_checkpoint(buffered_sample(_table(spark, folder), arm))
+
+
+def greedy_match_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
+    return greedy_match(matching_units(_buffered(spark, folder)))
+
+
+def caliper_match_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
+    return greedy_match(matching_units(_buffered(spark, folder)), caliper_sd=CALIPER_SD)
+
+
+def propensity_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    return propensity_scores(matching_units(_buffered(spark, folder))).drop("uid")
+
+
+def propensity_caliper_match_job(spark: SparkSession, folder: str) -> DataFrame:
+    units = matching_units(_buffered(spark, folder))
+    scores = propensity_scores(units)
+    return greedy_match(units, score=scores, score_caliper_sd=CALIPER_SD)
+
+
+def matched_sample_job(spark: SparkSession, folder: str) -> DataFrame:
+    sample = _buffered(spark, folder)
+    return matched_sample(sample, greedy_match(matching_units(sample)))
+
+
+def matched_flags_greedy_job(spark: SparkSession, folder: str) -> DataFrame:
+    table = reliable_checkpoint(_table(spark, folder))
+    return matched_flags(table, greedy_match(matching_units(buffered_sample(table))))
+
+
+def matched_flags_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The study's final flags: buffer, regional Mahalanobis matching restricted by a
+    0.25-deviation caliper on the fitted propensity score, and a keep flag on every row."""
+    table = reliable_checkpoint(_table(spark, folder))
+    units = matching_units(reliable_checkpoint(buffered_sample(table)))
+    pairs = greedy_match(units, score=propensity_scores(units), score_caliper_sd=CALIPER_SD)
+    return matched_flags(table, pairs)
+
+
+def greedy_match_all_arms_job(spark: SparkSession, folder: str) -> DataFrame:
+    table = reliable_checkpoint(_table(spark, folder))
+    out = None
+    for label, arm in ARMS.items():
+        pairs = greedy_match(matching_units(reliable_checkpoint(buffered_sample(table, arm)), arm))
+        pairs = pairs.select(F.lit(label).alias("braco"), *PAIR_COLUMNS)
+        out = pairs if out is None else out.unionByName(pairs)
+    return out
+
+
+def att_gt_matched_mei_job(spark: SparkSession, folder: str) -> DataFrame:
+    from panelkit.operators.effects import att_gt
+    from panelkit.plans.effects import MEI, mei_total
+    from panelkit.plans.registry import mei_panel_with_arms_job
+
+    pairs = greedy_match_pairs_job(spark, folder)
+    members = pairs.select(F.col("id_tratado").alias("id_municipio"), F.lit(1).alias("treat_quintil")).unionByName(
+        pairs.select(F.col("id_controle").alias("id_municipio"), F.lit(0).alias("treat_quintil"))).distinct()
+    panel = mei_total(mei_panel_with_arms_job(spark, folder)).join(members, ["id_municipio", "treat_quintil"], "left_semi")
+    return att_gt(panel, **MEI)
+
+
 # ---- reference SQL (DuckDB dialect) over the input tables, used by the tests ------------
 
 _KM_SQL = """6378.388 * acos(GREATEST(-1.0, LEAST(1.0,

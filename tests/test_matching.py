@@ -60,3 +60,72 @@ def test_nearest_matches_brute_force(spark):
     for p in q:
         best = min((km(p, x), x[0]) for x in c)
         assert got[p[0]][0] == best[1] and got[p[0]][1] == pytest.approx(best[0])
+
+
+def _units(spark, rows):
+    return spark.createDataFrame(
+        [(f"{i}|{x}", i, a, r, float(x)) for i, a, r, x in rows],
+        "uid string, id_municipio string, __arm int, cod_regiao string, __x0 double")
+
+
+def test_greedy_example_differs_from_optimal(spark):
+    # Region 1: treated T1 = 1.0, T2 = 0.0; controls C1 = 0.4, C2 = 2.0.  Region 2: T3 = 0.4.
+    units = _units(spark, [("T1", 1, "1", 1.0), ("T2", 1, "1", 0.0), ("C1", 0, "1", 0.4), ("C2", 0, "1", 2.0),
+                           ("T3", 1, "2", 0.4)])
+    got = {(r.id_tratado, r.id_controle): r.par for r in matching.greedy_match(units, cols=["__x0"], k=1).collect()}
+    assert got == {("T1", "C1"): 1, ("T2", "C2"): 2}
+
+
+def _brute_greedy(rows, caliper=None):
+    import numpy as np
+
+    x = {r[0]: np.array(r[3:], dtype=float) for r in rows}
+    arm = {r[0]: r[1] for r in rows}
+    reg = {r[0]: r[2] for r in rows}
+    t_ids = sorted(u for u in x if arm[u] == 1)
+    c_ids = sorted(u for u in x if arm[u] == 0)
+    c1 = np.cov(np.array([x[u] for u in t_ids]).T)
+    c0 = np.cov(np.array([x[u] for u in c_ids]).T)
+    n1, n0 = len(t_ids), len(c_ids)
+    s = ((n1 - 1) * c1 + (n0 - 1) * c0) / (n1 + n0 - 2)
+    p = np.linalg.pinv(s) if np.linalg.matrix_rank(s) < s.shape[0] else np.linalg.inv(s)
+    sd = np.std(np.array([x[u] for u in x]), axis=0, ddof=1)
+    taken, out = set(), []
+    for t in t_ids:
+        best = None
+        for c in c_ids:
+            if c in taken or reg[c] != reg[t]:
+                continue
+            if caliper is not None and np.any(np.abs(x[t] - x[c]) > caliper * sd):
+                continue
+            d = float(np.sqrt((x[t] - x[c]) @ p @ (x[t] - x[c])))
+            if best is None or (d, c) < best:
+                best = (d, c)
+        if best:
+            taken.add(best[1])
+            out.append((t, best[1], best[0]))
+    return out
+
+
+@pytest.mark.parametrize("caliper", [None, 0.25])
+def test_greedy_equals_sequential_loop(spark, caliper):
+    import numpy as np
+
+    rng = np.random.default_rng(8)
+    rows = []
+    for i in range(60):
+        arm = int(i % 2)
+        base = rng.normal(size=3) + (0.6 if arm else 0.0)
+        if i % 17 == 0:
+            base = np.zeros(3)  # a crowd of identical units, as after zero imputation
+        rows.append((f"u{i:03d}", arm, str(1 + i % 3), *base.round(3)))
+    df = spark.createDataFrame(
+        [(f"{r[0]}", r[0], r[1], r[2], *map(float, r[3:])) for r in rows],
+        "uid string, id_municipio string, __arm int, cod_regiao string, __x0 double, __x1 double, __x2 double")
+    got = matching.greedy_match(df, cols=["__x0", "__x1", "__x2"], caliper_sd=caliper, k=3).collect()
+    want = _brute_greedy(rows, caliper)
+    assert sorted((r.id_tratado, r.id_controle) for r in got) == sorted((t, c) for t, c, _ in want)
+    dist = {(t, c): d for t, c, d in want}
+    assert all(r.distancia == pytest.approx(dist[(r.id_tratado, r.id_controle)]) for r in got)
+    order = [r.id_tratado for r in sorted(got, key=lambda r: r.par)]
+    assert order == sorted(order) and sorted(r.par for r in got) == list(range(1, len(got) + 1))
