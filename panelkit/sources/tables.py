@@ -21,6 +21,15 @@ class Tables:
     def path(self, name: str) -> str:
         return os.path.join(self.folder, f"{name}.parquet")
 
+    def stream_path(self, name: str) -> str:
+        """A path the file stream source accepts for a table stored as one file or a folder.
+
+        The stream source lists a directory or a glob, never a bare file; a one-character
+        class glob matches exactly the table's own name in either layout.
+        """
+        base = self.path(name)
+        return f"{base[:-1]}[{base[-1]}]"
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 

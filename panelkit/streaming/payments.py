@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from panelkit.plans.payments import ENVELOPE_SCHEMA
 from panelkit.session import ensure_checkpoint_dir
 from panelkit.sources.sinks import _write_pointer, read_versioned
+from panelkit.sources.tables import Tables
 
 KEY = ["AnoMes", "Municipio_Ibge"]
 STORED = ["AnoMes", "Municipio_Ibge", "Municipio", "Estado_Ibge", "Estado", "QT_PagadorPF", "VL_PagadorPF",
@@ -111,7 +112,7 @@ def stream_target(spark: SparkSession) -> str:
 
 def payments_stream_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landed responses of ``folder`` into a fresh keyed table and return it."""
-    paths = run_payment_stream(spark, os.path.join(folder, "pix_envelope.parquet"), stream_target(spark))
+    paths = run_payment_stream(spark, Tables(spark, folder).stream_path("pix_envelope"), stream_target(spark))
     return read_versioned(spark, paths["table"]).select(
         F.col("AnoMes").cast("int"), F.col("Municipio_Ibge").cast("long"), "Municipio",
         F.col("Estado_Ibge").cast("long"), "Estado", "QT_PagadorPF", "VL_PagadorPF", "QT_PagadorPJ", "VL_PagadorPJ",
@@ -119,7 +120,8 @@ def payments_stream_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payments_state_month_stream_job(spark: SparkSession, folder: str) -> DataFrame:
-    paths = run_payment_stream(spark, os.path.join(folder, "pix_envelope.parquet"), stream_target(spark))
+    """Stream the landed responses of ``folder`` and return the per-state monthly totals."""
+    paths = run_payment_stream(spark, Tables(spark, folder).stream_path("pix_envelope"), stream_target(spark))
     return read_versioned(spark, paths["totals"]).select(
         F.col("AnoMes").cast("int"), F.col("Estado_Ibge").cast("long"), F.col("n_municipios").cast("long"),
         F.col("qt_pagador_pf").cast("long"), F.col("vl_pagador_pf").cast("double"))
