@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -47,6 +49,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def reliable_checkpoint(df):
-    """Materialise ``df`` in the reliable checkpoint folder and cut its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a Parquet table in the reliable checkpoint folder and read it
+    back, cutting its lineage.
+
+    Reading the written files gives the planner size estimates from the files themselves.
+    A checkpointed plan keeps its origin's estimate, and an inner join's estimate is the
+    product of its inputs', so in a loop that joins its state with itself every round the
+    estimate's digits multiply each round until planning stalls."""
+    spark = df.sparkSession
+    path = os.path.join(ensure_checkpoint_dir(spark), f"table-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
