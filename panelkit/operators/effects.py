@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.session import reliable_checkpoint
+
 Z_95 = 1.959963984540054
 
 
@@ -137,9 +139,12 @@ def twfe(panel: DataFrame, unit: str, time: str, y: str, treat: Column, cohort:
     unit-clustered standard error (small-sample factor G / (G - 1)).  A treatment with no
     variation left after removing the effects gives a null coefficient."""
     by = list(by)
-    keep = unit_series(panel, unit, time, y, cohort, by).select(*by, unit)
-    df = panel.join(keep, [*by, unit], "left_semi").select(
-        *by, unit, time, F.col(y).cast("double").alias("__y"), treat.cast("double").alias("__d"))
+    # The estimate reads the panel several times; one written copy of the columns it needs
+    # (units x periods rows) keeps the upstream plan from running again for each read.
+    base = reliable_checkpoint(panel.select(
+        *by, unit, time, cohort, F.col(y).cast("double").alias("__y"), treat.cast("double").alias("__d")))
+    keep = unit_series(base, unit, time, "__y", cohort, by).select(*by, unit)
+    df = base.join(keep, [*by, unit], "left_semi").select(*by, unit, time, "__y", "__d")
     key = by if by else ["__all"]
     if not by:
         df = df.withColumn("__all", F.lit(1))
