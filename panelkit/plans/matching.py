@@ -77,7 +77,7 @@ def _empty_pairs(spark: SparkSession) -> DataFrame:
 
 
 def greedy_match(units: DataFrame, caliper_sd: float | None = None, score: DataFrame | None = None,
-                 score_caliper_sd: float | None = None, k: int = 16, cols: list[str] = X) -> DataFrame:
+                 score_caliper_sd: float | None = None, k: int = 48, cols: list[str] = X) -> DataFrame:
     """Greedy 1:1 regional matching without replacement on Mahalanobis distance.
 
     Treated units choose in ascending id order, each taking the nearest untaken control
