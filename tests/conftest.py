@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 TABLES = [
     "uf_dir", "mun_dir", "populacao", "pib", "telefonia", "idhm", "homicidios", "rais_estab",
     "rais_escolaridade", "simples", "estabelecimentos", "pix_envelope",
+    "documents", "pages", "simples_text", "estabelecimentos_text", "pix_json",
 ]
 
 
