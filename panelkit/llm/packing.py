@@ -1,9 +1,10 @@
 """Packing of tokenised documents into as few fixed-length training sequences as possible.
 
 Documents are dealt into partitions of bounded size and each partition is packed by best-fit
-decreasing.  Dual-feasible functions give a lower bound on the sequences a partition needs; a
-partition that meets its bound is done.  The sequences with free room of all others are pooled,
-dealt anew and packed again, as long as that saves sequences.
+decreasing.  Dual-feasible functions give a lower bound on the sequences a partition needs.  A
+partition that meets its bound gives away only its emptiest sequence, any other all that have
+free room.  What they give is pooled, dealt anew and packed again, as long as that saves
+sequences.
 """
 
 from __future__ import annotations

@@ -2,9 +2,10 @@
 
 Seed and extend.  Winnowing picks anchors (runs of ANCHOR words) so that every passage of the
 wanted length holds one, and picks the same ones wherever the passage occurs.  Anchors that
-occur once are dropped; the others are extended word by word to both sides as far as a passage
-of the wanted length can reach, and what matches an earlier place is merged into maximal
-repeats, which are cut out.
+occur once are dropped.  The others are extended to both sides as far as the passages that chose them
+reach.  Where the whole reach is an earlier one's copy it is a repeat at once; only the first of
+equal reaches are compared passage by passage, which finds the ends of longer repeats.  What
+matches an earlier place is merged into maximal repeats, which are cut out.
 """
 
 from __future__ import annotations
@@ -76,20 +77,34 @@ def remove_repeats(docs: DataFrame, window: int = 20, doc_id: str = "doc_id", te
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordCodes()
         for batch in batches:
-            parts = []
+            anchors, owners, starts, passages = [], [], [], []
             for own, value, at in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
                 codes = known.of(value.as_py().encode().split())
-                starts = np.flatnonzero(np.isin(window_anchors(codes, window), at.values.to_numpy()))
-                first, second = (run_codes(codes, window, base)[starts] for base in BASES)
-                parts.append((first.view(np.int64), (second >> np.uint64(32)).astype(np.uint32).view(np.int32), np.full(len(starts), own), starts.astype(np.int32)))
-            if parts:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*parts)], ["code", "check", "doc_id", "start"])
-
-    reached = rows.join(places, "doc_id").select("doc_id", "text", "places").mapInArrow(extend, "code bigint, check int, doc_id bigint, start int")
-    reached = reliable_checkpoint(reached)
-    origin = reached.groupBy("code", "check").agg(F.min(F.struct("doc_id", "start")).alias("origin"), F.count("*").alias("n"))
-    again = reached.join(origin.where("n > 1"), ["code", "check"]).where(F.struct("doc_id", "start") > F.col("origin"))
-    starts = again.groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+                chosen, runs = window_anchors(codes, window), run_codes(codes, ANCHOR).view(np.int64)
+                first = np.flatnonzero(np.diff(chosen, prepend=-1))
+                last = np.append(first[1:], len(chosen))
+                passage = run_codes(codes, window, BASES[1]).view(np.int64)
+                for k in np.flatnonzero(np.isin(chosen[first], at.values.to_numpy())):
+                    anchors.append(runs[chosen[first[k]]])
+                    owners.append(own)
+                    starts.append(first[k])
+                    passages.append(passage[first[k] : last[k]])
+            columns = [pa.array(anchors, pa.int64()), pa.array(owners, pa.int64()), pa.array(starts, pa.int32()), pa.array(passages, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc_id", "start", "passages"])
+
+    reached = rows.join(places, "doc_id").select("doc_id", "text", "places").mapInArrow(extend, "anchor bigint, doc_id bigint, start int, passages array<bigint>")
+    reached = reliable_checkpoint(reached.withColumn("reach", F.xxhash64("passages")))
+    origins = reached.groupBy("anchor", "reach").agg(F.min(F.struct("doc_id", "start", "passages")).alias("origin"), F.count("*").alias("n"))
+    origins = reliable_checkpoint(origins)
+    copied = origins.where("n > 1").select("anchor", "reach", F.struct("origin.doc_id", "origin.start").alias("first"))
+    whole = reached.select("anchor", "reach", "doc_id", "start", F.size("passages").alias("n")).join(copied, ["anchor", "reach"])
+    single = origins.select("anchor", "origin.doc_id", "origin.start", F.posexplode("origin.passages").alias("step", "passage"))
+    single = single.select("anchor", "passage", "doc_id", (F.col("start") + F.col("step")).alias("start"), F.lit(1).alias("n"))
+    met = single.groupBy("anchor", "passage").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("times"))
+    parts = single.join(met.where("times > 1"), ["anchor", "passage"])
+    later = F.struct("doc_id", "start") > F.col("first")
+    again = whole.where(later).select("doc_id", "start", "n").unionByName(parts.where(later).select("doc_id", "start", "n"))
+    starts = again.groupBy("doc_id").agg(F.flatten(F.collect_list(F.sequence("start", F.col("start") + F.col("n") - 1))).alias("starts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,8 +117,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, doc_id: str = "doc_id", te
                 kept.append(b" ".join(word for word, out in zip(words, gone.tolist()) if not out) if gone.any() else b" ".join(words))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
 
-    whole = rows.join(starts, "doc_id", "left").select("doc_id", "text", "starts")
-    return whole.mapInArrow(cut, "doc_id bigint, n_words bigint, n_removed bigint, kept string")
+    marked = rows.join(starts, "doc_id", "left").select("doc_id", "text", "starts")
+    return marked.mapInArrow(cut, "doc_id bigint, n_words bigint, n_removed bigint, kept string")
 
 
 def document_repeats_job(spark: SparkSession, folder: str) -> DataFrame:
