@@ -15,10 +15,15 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
+
 def to_number(col) -> Column:
-    """Lenient numeric parse: unreadable text, NaN and null all become null."""
-    v = _c(col).try_cast("double")
-    return F.when(F.isnan(v), F.lit(None).cast("double")).otherwise(v)
+    """Lenient numeric parse: null, NaN, infinities and text that is not a plain decimal number
+    (such as ``'12D'``) all become null."""
+    text = _c(col).cast("string")
+    v = F.when(text.rlike(NUMBER), text.try_cast("double"))
+    return F.when(F.abs(v) < float("inf"), v)
 
 
 def normalize_id(col, width: int = 7) -> Column:
@@ -32,31 +37,32 @@ def normalize_id(col, width: int = 7) -> Column:
 def division_from_text(col) -> Column:
     """Activity division: the first two characters as an integer when both are digits."""
     head = F.substring(_c(col), 1, 2)
-    return F.when(head.rlike("^[0-9]{2}$"), head.cast("int"))
+    return F.when(head.rlike(r"^[0-9]{2}\z"), head.cast("int"))
 
 
 def division_from_number(col, divisor: int = 1000) -> Column:
     """Division of an all-digit numeric activity class: ``floor(code / divisor)``.
 
-    A null code counts as 0; a code that is not all digits gives null (residual sector).
+    A null code counts as 0; a code that is not all digits, or too long to be one, gives null
+    (residual sector).
     """
     c = _c(col)
-    n = F.when(c.rlike("^[0-9]+$"), c.try_cast("long"))
-    return F.when(c.isNull(), F.lit(0)).otherwise(F.floor(n / F.lit(divisor)).cast("int"))
+    n = F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("long"))
+    return F.when(c.isNull(), F.lit(0)).otherwise(F.floor(n / F.lit(divisor)).try_cast("int"))
 
 
 def year_of(col) -> Column:
     """Year of a ``YYYYMMDD`` text date by integer arithmetic, with no calendar check;
-    empty or unreadable text gives 0 (so ``'2019'`` gives 0 and ``'20190231'`` 2019)."""
+    empty, unreadable or oversized text gives 0 (so ``'2019'`` gives 0 and ``'20190231'`` 2019)."""
     v = F.coalesce(to_number(col), F.lit(0.0))
-    return F.floor(v / F.lit(10000.0)).cast("int")
+    return F.coalesce(F.floor(v / F.lit(10000.0)).try_cast("int"), F.lit(0))
 
 
 def is_calendar_yyyymmdd(col) -> Column:
     """True when the text is exactly eight ASCII digits forming a real Gregorian date."""
     c = _c(col)
     d = F.try_to_date(c, "yyyyMMdd")
-    return F.coalesce(c.rlike("^[0-9]{8}$") & d.isNotNull() & (F.date_format(d, "yyyyMMdd") == c), F.lit(False))
+    return F.coalesce(c.rlike(r"^[0-9]{8}\z") & d.isNotNull() & (F.date_format(d, "yyyyMMdd") == c), F.lit(False))
 
 
 def month_keys(first: int, last: int) -> Column:

@@ -28,7 +28,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.operators.ranking import global_rank
 from panelkit.session import reliable_checkpoint
 
 
@@ -180,7 +179,7 @@ def box_lists(treated: DataFrame, controls: DataFrame, dim: int, box_cols: Seque
 
 # ---- deferred acceptance -----------------------------------------------------------------
 
-def deferred_acceptance(prefs: DataFrame, priority: DataFrame, extend=None, max_rounds: int = 100000) -> DataFrame:
+def deferred_acceptance(prefs: DataFrame, priority: DataFrame, extend=None) -> DataFrame:
     """Treated-proposing deferred acceptance with one priority order over treated units.
 
     ``prefs`` holds (tid, j, cid, dist, exhaustive) preference lists, ``priority`` (tid,
@@ -193,7 +192,7 @@ def deferred_acceptance(prefs: DataFrame, priority: DataFrame, extend=None, max_
         "tid", "prio", F.lit(1).alias("nxt"), F.lit(None).cast("string").alias("cid"), F.lit(None).cast("int").alias("jh"),
         F.lit(False).alias("done"), F.lit(False).alias("ext"),
         F.coalesce(F.col("exh") == 1, F.lit(True)).alias("exh")))
-    for _ in range(max_rounds):
+    while True:
         holds = state.where(F.col("cid").isNotNull()).select("cid", F.col("prio").alias("hprio"))
         free = state.where(F.col("cid").isNull() & ~F.col("done") & ~F.col("ext")).select("tid", "prio", "nxt", "exh")
         opts = free.join(prefs.select("tid", "j", "cid"), "tid").where(F.col("j") >= F.col("nxt")).join(

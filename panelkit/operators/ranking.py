@@ -1,9 +1,8 @@
 """Exact global ranking without a single-partition window, quantile bins and arms.
 
-``global_rank`` numbers all rows 1..n in a total order.  Rows are cut into range buckets
-by split keys chosen from a bounded sample, each bucket is ranked by its own window, and
-bucket offsets (one row per bucket, a bounded table) are added back.  The sample only
-balances the work: every row's rank is exact whatever splits are chosen.
+``global_rank`` numbers all rows 1..n in a total order.  Spark's range partitioning cuts the
+rows into ranges, each range is ranked by its own window, and the number of rows before the
+range is added.
 """
 
 from __future__ import annotations
@@ -14,71 +13,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelkit.session import reliable_checkpoint
 
-def _key_ge(cols: Sequence[str], split: tuple) -> Column:
-    """Lexicographic ``(cols) >= split``."""
-    expr = None
-    for c, v in reversed(list(zip(cols, split))):
-        col = F.col(c)
-        if expr is None:
-            expr = col >= F.lit(v)
-        else:
-            expr = (col > F.lit(v)) | ((col == F.lit(v)) & expr)
-    return expr
 
-
-def _bucket_expr(cols: Sequence[str], splits: list[tuple]) -> Column:
-    """Number of split keys <= row key, as a balanced tree of comparisons."""
-
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_key_ge(cols, splits[mid]), search(mid + 1, hi)).otherwise(search(lo, mid))
-
-    return search(0, len(splits))
-
-
-def global_rank(
-    df: DataFrame,
-    order: Sequence[str],
-    rank_col: str = "rank",
-    rows_per_bucket: int = 1_000_000,
-    max_buckets: int = 256,
-    samples_per_bucket: int = 64,
-    seed: int = 17,
-) -> tuple[DataFrame, int]:
-    """Add ``rank_col`` = 1-based position of each row in ascending ``order`` over the
-    whole frame.  ``order`` columns must be non-null; rows equal in all of them get
-    consecutive ranks in an arbitrary order.  Runs two small actions (a count and a
-    bounded sample) to choose the buckets.  Returns the ranked frame and the row count."""
-    order = list(order)
+def global_rank(df: DataFrame, order: Sequence[str], rank_col: str = "rank", rows_per_range: int = 100_000) -> tuple[DataFrame, int]:
+    """Add ``rank_col`` = 1-based position of each row in ascending ``order`` over the whole
+    frame, and return the row count too.  Rows equal in all ``order`` columns get consecutive
+    ranks in an arbitrary order.  The number of ranges grows with the rows, so each task ranks
+    about ``rows_per_range`` of them at any size."""
     n = df.count()
-    if n <= rows_per_bucket:
-        bucketed = df.withColumn("__bucket", F.lit(0))
-        splits: list[tuple] = []
-    else:
-        buckets = min(max_buckets, math.ceil(n / rows_per_bucket))
-        fraction = min(1.0, buckets * samples_per_bucket / n)
-        sample = sorted(tuple(r) for r in df.select(*order).sample(False, fraction, seed).collect())
-        splits = sorted({sample[(i * len(sample)) // buckets] for i in range(1, buckets)}) if sample else []
-        bucketed = df.withColumn("__bucket", _bucket_expr(order, splits) if splits else F.lit(0))
-    w = Window.partitionBy("__bucket").orderBy(*order)
-    ranked = bucketed.withColumn("__rn", F.row_number().over(w))
-    if not splits:
-        return ranked.withColumnRenamed("__rn", rank_col).drop("__bucket"), n
-    sizes = bucketed.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__size"))
-    # One row per bucket (at most max_buckets rows): a bounded broadcast.
-    offsets = sizes.withColumn(
-        "__offset",
-        F.sum("__size").over(Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("__bucket", F.coalesce("__offset", F.lit(0)).alias("__offset"))
-    out = (
-        ranked.join(F.broadcast(offsets), "__bucket")
-        .withColumn(rank_col, F.col("__rn") + F.col("__offset"))
-        .drop("__bucket", "__rn", "__offset")
-    )
-    return out, n
+    ranges = max(1, math.ceil(n / rows_per_range))
+    # Written once, so that every later read sees the same ranges.
+    placed = reliable_checkpoint(df.repartitionByRange(ranges, *order).withColumn("__range", F.spark_partition_id()))
+    within = Window.partitionBy("__range").orderBy(*order)
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("__range").agg(F.count(F.lit(1)).alias("__size"))
+    offsets = sizes.select("__range", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset"))
+    ranked = placed.withColumn(rank_col, F.row_number().over(within)).join(offsets, "__range")
+    return ranked.withColumn(rank_col, F.col(rank_col) + F.col("__offset")).drop("__range", "__offset"), n
 
 
 def quantile_probabilities(k: int) -> list[float]:

@@ -4,9 +4,7 @@ matched samples and flags, and effects on the matched units."""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,21 +120,63 @@ def greedy_match(units: DataFrame, caliper_sd: float | None = None, score: DataF
                          F.col("par").cast("int").alias("par"))
 
 
-def propensity_scores(units: DataFrame, max_abs_logit: float = 30.0) -> DataFrame:
-    """Unpenalised logistic regression of the arm on an intercept and the covariates,
-    fitted by distributed maximum likelihood; empty when the fit diverges (separation)."""
-    spark = units.sparkSession
-    data = VectorAssembler(inputCols=X, outputCol="__f").transform(units.withColumn("__label", F.col("__arm").cast("double")))
-    model = LogisticRegression(featuresCol="__f", labelCol="__label", regParam=0.0, maxIter=500, tol=1e-12,
-                               standardization=True).fit(data)
-    scored = model.transform(data).select(
-        "uid", "id_municipio", F.col("__arm").alias("treat_quintil"),
-        vector_to_array("probability")[1].alias("score"), vector_to_array("rawPrediction")[1].alias("logit"))
-    scored = reliable_checkpoint(scored)
-    worst = scored.agg(F.max(F.abs("logit"))).collect()[0][0]
-    if worst is None or worst > max_abs_logit:
-        return spark.createDataFrame([], "uid string, id_municipio string, treat_quintil int, score double, logit double")
-    return scored
+def fit_logit(units: DataFrame, label: str, columns: list[str]) -> np.ndarray | None:
+    """Coefficients (intercept first) of an unpenalised logistic regression, or None when the
+    likelihood has no maximum.
+
+    Newton steps, each from one aggregate over all units: log-likelihood, gradient and
+    information matrix.  If some combination of covariates separates the arms, the information
+    in its direction vanishes while the steps go on; that decides, not the size of any score."""
+    moments = units.agg(F.count("*").alias("n"), *[f(c).alias(f"{k}{i}") for i, c in enumerate(columns) for k, f in (("m", F.avg), ("s", F.stddev_pop))]).first()
+    if not moments["n"]:
+        return None
+    centre = np.array([moments[f"m{i}"] for i in range(len(columns))])
+    scale = np.array([moments[f"s{i}"] or 1.0 for i in range(len(columns))])
+    x = [F.lit(1.0)] + [(F.col(c) - float(centre[i])) / float(scale[i]) for i, c in enumerate(columns)]
+    pairs = [(i, j) for i in range(len(x)) for j in range(i + 1)]
+
+    def measure(beta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        logit = sum((float(b) * c for b, c in zip(beta, x)), F.lit(0.0))
+        p = F.when(logit > 0, 1 / (1 + F.exp(-logit))).otherwise(F.exp(logit) / (1 + F.exp(logit)))
+        # log(1 + exp(logit)) without overflow.
+        likelihood = F.col(label) * logit - F.greatest(logit, F.lit(0.0)) - F.log1p(F.exp(-F.abs(logit)))
+        near = 1 / ((1 + F.exp(-F.abs(logit))) * (1 + F.exp(F.abs(logit))))  # p * (1 - p)
+        row = units.agg(F.sum(likelihood), *[F.sum((F.col(label) - p) * c) for c in x], *[F.sum(near * x[i] * x[j]) for i, j in pairs]).first()
+        information = np.zeros((len(x), len(x)))
+        for (i, j), value in zip(pairs, row[1 + len(x) :]):
+            information[i, j] = information[j, i] = value
+        return row[0], np.array(row[1 : 1 + len(x)]), information
+
+    beta = np.zeros(len(x))
+    value, gradient, information = measure(beta)
+    sizes, directions = np.linalg.eigh(information)
+    free = directions[:, sizes > 1e-10 * sizes.max()]  # covariates that depend on each other have no say of their own
+    least = 1e-9 * sizes.max()
+    while True:
+        within = free.T @ information @ free
+        if np.linalg.eigvalsh(within).min() < least:
+            return None
+        step = free @ np.linalg.solve(within, free.T @ gradient)
+        if np.abs(step).max() < 1e-10:
+            slopes = beta[1:] / scale
+            return np.concatenate([[beta[0] - slopes @ centre], slopes])
+        new = measure(beta + step)
+        while new[0] < value - 1e-9 * abs(value) and np.abs(step).max() > 1e-10:
+            step = step / 2
+            new = measure(beta + step)
+        beta, (value, gradient, information) = beta + step, new
+
+
+def propensity_scores(units: DataFrame) -> DataFrame:
+    """Probability of the treated arm given the covariates, by unpenalised logistic regression;
+    no rows when the likelihood has no maximum (full or partial separation, or no units)."""
+    beta = fit_logit(units.withColumn("__label", F.col("__arm").cast("double")), "__label", X)
+    named = units.select("uid", "id_municipio", F.col("__arm").alias("treat_quintil"), *X)
+    if beta is None:
+        named, beta = named.where(F.lit(False)), np.zeros(len(X) + 1)
+    logit = sum((float(b) * F.col(c) for b, c in zip(beta[1:], X)), F.lit(float(beta[0])))
+    scored = named.withColumn("logit", logit).withColumn("score", 1 / (1 + F.exp(-F.col("logit"))))
+    return scored.select("uid", "id_municipio", "treat_quintil", "score", "logit")
 
 
 def matched_sample(sample: DataFrame, pairs: DataFrame, arm: str = ARM) -> DataFrame:

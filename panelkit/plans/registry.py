@@ -3,6 +3,9 @@ balanced 2016-2024 panel, quarantine lists and the link to payment-adoption arms
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from panelkit.functions import (
 from panelkit.functions.sectors import SECTORS, TOTAL
 from panelkit.operators.panel import add_total, balance, grid, running_sum
 from panelkit.sources import Tables, read_positional_csv, read_shards, select_by_position
+from panelkit.session import ensure_checkpoint_dir
 from panelkit.sources.sinks import latest_per_key, upsert_table
 
 # Field positions of the register's headerless layouts that the jobs use.
@@ -137,9 +141,9 @@ def registry_bad_rows(estabelecimentos: DataFrame) -> DataFrame:
     """One row per establishment row and unusable field: company key not 8 ASCII digits,
     main activity not 7 ASCII digits, municipality null or not 1-9 ASCII digits."""
     checks = [
-        ("cnpj_basico", F.coalesce(F.col("cnpj_basico").rlike("^[0-9]{8}$"), F.lit(False))),
-        ("cnae_fiscal_principal", F.coalesce(F.col("cnae_fiscal_principal").rlike("^[0-9]{7}$"), F.lit(False))),
-        ("municipio", F.coalesce(F.col("municipio").rlike("^[0-9]{1,9}$"), F.lit(False))),
+        ("cnpj_basico", F.coalesce(F.col("cnpj_basico").rlike(r"^[0-9]{8}\z"), F.lit(False))),
+        ("cnae_fiscal_principal", F.coalesce(F.col("cnae_fiscal_principal").rlike(r"^[0-9]{7}\z"), F.lit(False))),
+        ("municipio", F.coalesce(F.col("municipio").rlike(r"^[0-9]{1,9}\z"), F.lit(False))),
     ]
     failures = F.array(*[
         F.when(~ok, F.struct(F.lit(name).alias("campo"), F.col(name).alias("valor"))) for name, ok in checks
@@ -246,8 +250,9 @@ def simples_bad_dates_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mei_lifespans_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The release merged into an empty lifespan table."""
-    return lifespan_release(Tables(spark, folder).simples)
+    """The release merged into a fresh lifespan table."""
+    target = os.path.join(ensure_checkpoint_dir(spark), f"lifespans-{uuid.uuid4().hex}")
+    return merge_lifespans(spark, Tables(spark, folder).simples, target)
 
 
 def mei_panel_with_arms_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,47 +26,52 @@ def write_table(df: DataFrame, path: str, skip_empty: bool = False, partition_by
     return True
 
 
-_CURRENT = "_CURRENT"
+_COMMIT = "_COMMIT-"
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(conf), jpath, jvm
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
 
 
-def _read_pointer(spark: SparkSession, table_path: str) -> str | None:
-    fs, root, jvm = _hadoop_fs(spark, table_path)
-    marker = jvm.org.apache.hadoop.fs.Path(root, _CURRENT)
-    if not fs.exists(marker):
+def _last_commit(spark: SparkSession, folder: str) -> int:
+    fs, root, _ = _hadoop_fs(spark, folder)
+    names = [status.getPath().getName() for status in fs.listStatus(root)] if fs.exists(root) else []
+    return max((int(name.removeprefix(_COMMIT)) for name in names if name.startswith(_COMMIT)), default=0)
+
+
+def read_commit(spark: SparkSession, folder: str) -> str | None:
+    """What the last commit in ``folder`` says; None before the first."""
+    last = _last_commit(spark, folder)
+    if not last:
         return None
-    stream = fs.open(marker)
+    fs, root, jvm = _hadoop_fs(spark, folder)
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(root, f"{_COMMIT}{last:012d}"))
     try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine()
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
     finally:
         stream.close()
-    return line.strip() if line else None
 
 
-def _write_pointer(spark: SparkSession, table_path: str, version: str) -> None:
-    fs, root, jvm = _hadoop_fs(spark, table_path)
-    tmp = jvm.org.apache.hadoop.fs.Path(root, f"{_CURRENT}.{uuid.uuid4().hex}")
-    out = fs.create(tmp, True)
+def write_commit(spark: SparkSession, folder: str, content: str) -> None:
+    """Commit one line of ``content``.  Each commit is a new numbered file that appears in one
+    rename, and none is ever deleted, so a stop at any moment leaves the last one in force."""
+    fs, root, jvm = _hadoop_fs(spark, folder)
+    number = _last_commit(spark, folder) + 1
+    draft = jvm.org.apache.hadoop.fs.Path(root, f"_draft-{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
     try:
-        out.write(bytearray(version.encode("utf-8")))
+        out.write(bytearray(content.encode("utf-8")))
     finally:
         out.close()
-    marker = jvm.org.apache.hadoop.fs.Path(root, _CURRENT)
-    # Replace the pointer in one rename; readers see the old or the new version.
-    fs.delete(marker, False)
-    fs.rename(tmp, marker)
+    if not fs.rename(draft, jvm.org.apache.hadoop.fs.Path(root, f"{_COMMIT}{number:012d}")):
+        raise RuntimeError(f"another writer committed to {folder}")
 
 
-def read_versioned(spark: SparkSession, table_path: str, schema=None) -> DataFrame | None:
+def read_versioned(spark: SparkSession, table_path: str) -> DataFrame | None:
     """Read the committed version of a keyed table written by :func:`upsert_table`."""
-    version = _read_pointer(spark, table_path)
+    version = read_commit(spark, table_path)
     if version is None:
         return None
     return spark.read.parquet(os.path.join(table_path, version))
@@ -77,7 +82,7 @@ def upsert_table(spark: SparkSession, updates: DataFrame, table_path: str, keys:
     existing ones, keep the rest.
 
     ``updates`` must already hold one row per key.  The merged table is written as a new
-    immutable version folder and then committed by replacing a small pointer file, so a
+    immutable version folder and then committed by a small numbered file, so a
     failed or repeated run never leaves a half-written table, and re-applying the same
     updates yields the same content.  Returns the committed table.
     """
@@ -90,7 +95,7 @@ def upsert_table(spark: SparkSession, updates: DataFrame, table_path: str, keys:
         merged = kept.unionByName(updates.select(*current.columns))
     version = f"v-{uuid.uuid4().hex}"
     merged.write.mode("errorifexists").parquet(os.path.join(table_path, version))
-    _write_pointer(spark, table_path, version)
+    write_commit(spark, table_path, version)
     return read_versioned(spark, table_path)
 
 

@@ -4,9 +4,9 @@ Each micro-batch is flattened (failed or empty responses add nothing), entries w
 municipality code go to a quarantine table, and the rest are merged into the table keyed
 by (AnoMes, Municipio_Ibge): the entry with the latest landing time wins, and among equal
 landing times the larger payer transaction count (null lowest), then the larger value.
-The merge is a pure function of the table and the batch, and each result is committed as a
-new table version, so replaying a batch after a restart changes nothing; the stream's own
-checkpoint records which files were processed, so nothing is lost or read twice.
+Table, totals and quarantine come into force together, by one commit per batch, so a stop at
+any moment and the replay that follows change nothing; the stream's own checkpoint records
+which files were processed, so nothing is lost or read twice.
 
 Per-state monthly totals are kept beside the table: after each merge the groups touched
 by the batch (their old and new states) are recomputed from the merged table and replaced,
@@ -15,6 +15,7 @@ so a revised entry replaces its earlier contribution instead of adding to it.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from panelkit.plans.payments import ENVELOPE_SCHEMA
 from panelkit.session import ensure_checkpoint_dir
-from panelkit.sources.sinks import _write_pointer, read_versioned
+from panelkit.sources.sinks import read_commit, write_commit
 from panelkit.sources.tables import Tables
 
 KEY = ["AnoMes", "Municipio_Ibge"]
@@ -54,55 +55,62 @@ def state_month_totals(table: DataFrame) -> DataFrame:
     )
 
 
-def _commit(spark: SparkSession, df: DataFrame, path: str) -> None:
-    version = f"v-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(os.path.join(path, version))
-    _write_pointer(spark, path, version)
+def read_part(spark: SparkSession, target: str, part: str) -> DataFrame | None:
+    """The committed ``table``, ``totals`` or ``quarantine`` of an ingestion; None if it has none."""
+    versions = json.loads(read_commit(spark, target) or "{}").get(part)
+    return spark.read.parquet(*[os.path.join(target, part, version) for version in versions]) if versions else None
 
 
-def upsert_payment_batch(batch: DataFrame, table_path: str, totals_path: str, quarantine_path: str) -> None:
-    """Merge one micro-batch of landed responses into the keyed table and its totals."""
+def upsert_payment_batch(batch: DataFrame, batch_id: int, target: str) -> None:
+    """Merge one micro-batch of landed responses into the keyed table and its totals.
+
+    Table, totals and quarantine are written as new versions and come into force together, by
+    one commit that also holds the batch's number.  A batch that was committed before is
+    skipped; one that stopped before its commit leaves nothing that counts."""
     spark = batch.sparkSession
+    commit = json.loads(read_commit(spark, target) or '{"batch": -1, "quarantine": []}')
+    if batch_id <= commit["batch"]:
+        return
+
+    def write(part: str, df: DataFrame) -> DataFrame:
+        version = uuid.uuid4().hex
+        df.write.parquet(os.path.join(target, part, version))
+        commit[part] = (commit["quarantine"] if part == "quarantine" else []) + [version]
+        return spark.read.parquet(os.path.join(target, part, version))
+
+    current, old = read_part(spark, target, "table"), read_part(spark, target, "totals")
     rows = flatten_responses(batch)
-    rows.where(F.col("Municipio_Ibge").isNull()).write.mode("append").parquet(quarantine_path)
+    unknown = rows.where(F.col("Municipio_Ibge").isNull())
+    if not unknown.isEmpty():
+        write("quarantine", unknown)
     incoming = _winner(rows.where(F.col("Municipio_Ibge").isNotNull()))
-    current = read_versioned(spark, table_path)
     if current is None:
-        merged = incoming
-        touched = incoming.select(*TOTAL_KEY)
+        merged, touched = incoming, incoming.select(*TOTAL_KEY)
     else:
         keys = incoming.select(*KEY)
         replaced = current.join(keys, KEY, "left_semi")
-        merged = _winner(current.join(keys, KEY, "left_anti").unionByName(
-            _winner(replaced.unionByName(incoming.select(*current.columns))))).select(*STORED)
+        merged = current.join(keys, KEY, "left_anti").unionByName(_winner(replaced.unionByName(incoming.select(*current.columns))))
         touched = replaced.select(*TOTAL_KEY).unionByName(incoming.select(*TOTAL_KEY))
-    merged = merged.select(*STORED)
-    _commit(spark, merged, table_path)
-    table = read_versioned(spark, table_path)
+    table = write("table", merged.select(*STORED))
     touched = touched.distinct()
-    fresh = state_month_totals(table.join(touched, TOTAL_KEY, "left_semi"))
-    old = read_versioned(spark, totals_path)
-    if old is None:
-        totals = fresh
-    else:
-        # Null state codes form their own group, so the key comparison is null-safe.
-        cond = (old["AnoMes"] == touched["AnoMes"]) & old["Estado_Ibge"].eqNullSafe(touched["Estado_Ibge"])
-        totals = old.join(touched, cond, "left_anti").unionByName(fresh)
-    _commit(spark, totals, totals_path)
+    # Null state codes form their own group, so keys are compared null-safe.
+    def same(df: DataFrame):
+        return (df["AnoMes"] == touched["AnoMes"]) & df["Estado_Ibge"].eqNullSafe(touched["Estado_Ibge"])
+
+    totals = state_month_totals(table.join(touched, same(table), "left_semi"))
+    if old is not None:
+        totals = old.join(touched, same(old), "left_anti").unionByName(totals)
+    write("totals", totals)
+    write_commit(spark, target, json.dumps(commit | {"batch": batch_id}))
 
 
-def run_payment_stream(spark: SparkSession, source: str, target: str, files_per_trigger: int = 1) -> dict[str, str]:
-    """Ingest every landed response file under ``source`` with an available-now trigger
-    and return the paths of the table, its totals, the quarantine and the checkpoint.
+def run_payment_stream(spark: SparkSession, source: str, target: str, files_per_trigger: int = 100) -> None:
+    """Ingest every landed response file under ``source`` with an available-now trigger.
     Running it again over the same ``target`` resumes from the stream checkpoint."""
-    paths = {name: os.path.join(target, name) for name in ("table", "totals", "quarantine", "_checkpoint")}
-    stream = (spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-              .parquet(source))
-    query = (stream.writeStream.foreachBatch(
-        lambda df, _id: upsert_payment_batch(df, paths["table"], paths["totals"], paths["quarantine"]))
-        .option("checkpointLocation", paths["_checkpoint"]).trigger(availableNow=True).start())
+    stream = spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+    query = (stream.writeStream.foreachBatch(lambda df, batch_id: upsert_payment_batch(df, batch_id, target))
+             .option("checkpointLocation", os.path.join(target, "_checkpoint")).trigger(availableNow=True).start())
     query.awaitTermination()
-    return paths
 
 
 def stream_target(spark: SparkSession) -> str:
@@ -112,8 +120,9 @@ def stream_target(spark: SparkSession) -> str:
 
 def payments_stream_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landed responses of ``folder`` into a fresh keyed table and return it."""
-    paths = run_payment_stream(spark, Tables(spark, folder).stream_path("pix_envelope"), stream_target(spark))
-    return read_versioned(spark, paths["table"]).select(
+    target = stream_target(spark)
+    run_payment_stream(spark, Tables(spark, folder).stream_path("pix_envelope"), target)
+    return read_part(spark, target, "table").select(
         F.col("AnoMes").cast("int"), F.col("Municipio_Ibge").cast("long"), "Municipio",
         F.col("Estado_Ibge").cast("long"), "Estado", "QT_PagadorPF", "VL_PagadorPF", "QT_PagadorPJ", "VL_PagadorPJ",
         "fetched_at")
@@ -121,8 +130,9 @@ def payments_stream_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def payments_state_month_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landed responses of ``folder`` and return the per-state monthly totals."""
-    paths = run_payment_stream(spark, Tables(spark, folder).stream_path("pix_envelope"), stream_target(spark))
-    return read_versioned(spark, paths["totals"]).select(
+    target = stream_target(spark)
+    run_payment_stream(spark, Tables(spark, folder).stream_path("pix_envelope"), target)
+    return read_part(spark, target, "totals").select(
         F.col("AnoMes").cast("int"), F.col("Estado_Ibge").cast("long"), F.col("n_municipios").cast("long"),
         F.col("qt_pagador_pf").cast("long"), F.col("vl_pagador_pf").cast("double"))
 

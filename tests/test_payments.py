@@ -38,12 +38,12 @@ def test_quantile_bins_follow_rank_cutting(spark):
         assert got == bins
 
 
-def test_global_rank_is_exact_with_many_buckets(spark):
+def test_global_rank_is_exact_with_many_ranges(spark):
     from panelkit.operators.ranking import global_rank
 
     n = 5000
     df = spark.range(n).select((F.col("id") % 37).cast("double").alias("v"), F.col("id"))
-    ranked, count = global_rank(df, ["v", "id"], rows_per_bucket=300, samples_per_bucket=8)
+    ranked, count = global_rank(df, ["v", "id"], rows_per_range=300)
     assert count == n
     got = [tuple(r) for r in ranked.orderBy("rank").select("v", "id", "rank").collect()]
     want = sorted((float(i % 37), i) for i in range(n))

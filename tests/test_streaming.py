@@ -1,7 +1,10 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from panelkit.plans.payments import ENVELOPE_SCHEMA
 from panelkit.streaming import payments as stream
 from tests.oracle import assert_same, duck
 
@@ -14,9 +17,7 @@ def test_stream_matches_reference_sql(spark, data_root, job, sql):
     assert_same(df, duck(folder), getattr(stream, sql), digits=9)
 
 
-def test_stream_resumes_and_replays_idempotently(spark, data_root, scratch):
-    from pyspark.sql import functions as F
-
+def test_stream_resumes(spark, data_root, scratch):
     src = os.path.join(scratch, "landing")
     env = spark.read.parquet(os.path.join(data_root, "odd", "pix_envelope.parquet"))
     first, second = env.where(F.col("data_base") < "202201"), env.where(F.col("data_base") >= "202201")
@@ -24,16 +25,55 @@ def test_stream_resumes_and_replays_idempotently(spark, data_root, scratch):
     target = os.path.join(scratch, "out")
     stream.run_payment_stream(spark, os.path.join(src, "*"), target)
     second.write.parquet(os.path.join(src, "part=2"))
-    paths = stream.run_payment_stream(spark, os.path.join(src, "*"), target)
-    from panelkit.sources.sinks import read_versioned
-
-    table = read_versioned(spark, paths["table"])
+    stream.run_payment_stream(spark, os.path.join(src, "*"), target)
+    table = stream.read_part(spark, target, "table")
     once = stream.payments_stream_upsert_job(spark, os.path.join(data_root, "odd"))
-    assert sorted(map(tuple, table.select(*once.columns).collect())) == sorted(map(tuple, once.collect()))
-    totals = read_versioned(spark, paths["totals"])
-    recomputed = stream.state_month_totals(table)
-    assert sorted(map(tuple, totals.collect())) == sorted(map(tuple, recomputed.select(*totals.columns).collect()))
-    # Replaying a batch that was already merged changes nothing.
-    stream.upsert_payment_batch(second, paths["table"], paths["totals"], paths["quarantine"])
-    again = read_versioned(spark, paths["table"])
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, table.collect()))
+    assert same_rows(table.select(*once.columns), once)
+    assert same_rows(stream.read_part(spark, target, "totals"), stream.state_month_totals(table))
+
+
+def same_rows(left, right):
+    return sorted(map(str, left.select(*sorted(left.columns)).collect())) == sorted(map(str, right.select(*sorted(left.columns)).collect()))
+
+
+# Responses made up for the test: a municipality that changes state, and an entry without one.
+FIRST = [("202101", 1, [(202101, 10, 1, 5), (202101, None, 1, 7)])]
+SECOND = [("202101", 2, [(202101, 10, 2, 6), (202101, 11, 2, 1)])]
+
+
+def responses(spark, rows):
+    entry = "struct<AnoMes:int,Municipio_Ibge:bigint,Estado_Ibge:bigint,QT_PagadorPF:bigint>"
+    short = spark.createDataFrame(rows, f"data_base string, at int, value array<{entry}>")
+    envelope = spark.createDataFrame([], ENVELOPE_SCHEMA)
+    fields = envelope.schema["value"].dataType.elementType.fields
+    known = {"AnoMes", "Municipio_Ibge", "Estado_Ibge", "QT_PagadorPF"}
+    full = F.transform("value", lambda e: F.struct(*[(e[f.name] if f.name in known else F.lit(None)).cast(f.dataType).alias(f.name) for f in fields]))
+    return short.select("data_base", F.timestamp_seconds("at").alias("fetched_at"), full.alias("value"))
+
+
+@pytest.mark.parametrize("writes", [0, 1, 2, 3])
+def test_stop_before_the_commit_and_replay(spark, scratch, monkeypatch, writes):
+    parts = ("table", "totals", "quarantine")
+    for k, rows in enumerate((FIRST, SECOND)):
+        stream.upsert_payment_batch(responses(spark, rows), k, f"{scratch}/once")
+    done = []
+    real = DataFrameWriter.parquet
+
+    def stopping(self, path, *args, **options):
+        if len(done) == writes:
+            raise InterruptedError
+        done.append(path)
+        return real(self, path, *args, **options)
+
+    stream.upsert_payment_batch(responses(spark, FIRST), 0, f"{scratch}/stopped")
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", stopping)
+        patch.setattr(stream, "write_commit", lambda *_: (_ for _ in ()).throw(InterruptedError()))
+        with pytest.raises(InterruptedError):
+            stream.upsert_payment_batch(responses(spark, SECOND), 1, f"{scratch}/stopped")
+    for _ in range(2):
+        stream.upsert_payment_batch(responses(spark, SECOND), 1, f"{scratch}/stopped")
+    for part in parts:
+        assert same_rows(stream.read_part(spark, f"{scratch}/stopped", part), stream.read_part(spark, f"{scratch}/once", part))
+    totals = {r.Estado_Ibge: r.qt_pagador_pf for r in stream.read_part(spark, f"{scratch}/stopped", "totals").collect()}
+    assert totals == {2: 7}
