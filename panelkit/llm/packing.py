@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm.tokens import ID_BYTES, ChunkIds, read_bytes, tokenizer_path
+from panelkit.llm.tokens import ID_BYTES, chunk_ids, read_bytes, tokenizer_path
 from panelkit.session import reliable_checkpoint
 from panelkit.sources import Tables
 
@@ -33,7 +33,7 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: i
     end, width = np.array([end_id], "<u4").tobytes(), capacity * ID_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = ChunkIds(shared.value)
+        known = chunk_ids(shared.value)
         for batch in batches:
             source, piece, start, length, checksum = [], [], [], [], []
             for row, value in enumerate(batch.column(1)):

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm.words import BASES, WordCodes, run_codes
+from panelkit.llm.words import BASES, run_codes, word_codes
 from panelkit.session import reliable_checkpoint
 from panelkit.sources import Tables
 
@@ -58,7 +58,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, doc_id: str = "doc_id", te
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordCodes()
+        known = word_codes()
         for batch in batches:
             anchors, owners, places = [], [], []
             for own, value in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -75,7 +75,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, doc_id: str = "doc_id", te
     places = found.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordCodes()
+        known = word_codes()
         for batch in batches:
             anchors, owners, starts, passages = [], [], [], []
             for own, value, at in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):

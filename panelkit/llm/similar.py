@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.components import connected_components
 from panelkit.llm.copies import fold_case
-from panelkit.llm.words import WordCodes, run_codes
+from panelkit.llm.words import run_codes, word_codes
 from panelkit.session import reliable_checkpoint
 from panelkit.sources import Tables
 
@@ -144,7 +144,7 @@ def similar_groups(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", t
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), fold_case(F.col(text)).alias("text"))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordCodes()
+        known = word_codes()
         for batch in batches:
             sets = [gram_set(known.of(value.as_py().encode().split())) for value in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
@@ -157,7 +157,7 @@ def similar_groups(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", t
             )
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordCodes()
+        known = word_codes()
         for batch in batches:
             grams = [gram_set(known.of(value.as_py().encode().split())).tobytes() for value in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(grams, pa.binary())], ["member", "grams"])

@@ -26,7 +26,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelkit.llm.tokens import ID_BYTES, ChunkIds, read_bytes, tokenizer_path
+from panelkit.llm.tokens import ID_BYTES, chunk_ids, read_bytes, tokenizer_path
 from panelkit.session import ensure_checkpoint_dir
 from panelkit.sources import Tables
 
@@ -122,7 +122,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     end = np.array([end_id], "<u4").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, writer, first = ChunkIds(shared.value), None, None
+        known, writer, first = chunk_ids(shared.value), None, None
         name = f"ids-{uuid.uuid4().hex}.planes"
         for batch in batches:
             if not batch.num_rows:

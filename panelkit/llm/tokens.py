@@ -6,6 +6,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 
@@ -56,3 +57,9 @@ class ChunkIds(dict):
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text; a null text has none."""
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))) if text else b""
+
+
+@lru_cache(maxsize=1)
+def chunk_ids(tokenizer_file: bytes) -> ChunkIds:
+    """The memory of this worker process, kept from task to task."""
+    return ChunkIds(tokenizer_file)

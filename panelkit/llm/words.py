@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import xxhash
 
@@ -26,6 +28,12 @@ class WordCodes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+@lru_cache(maxsize=1)
+def word_codes() -> WordCodes:
+    """The memory of this worker process, kept from task to task."""
+    return WordCodes()
+
+
 def run_codes(codes: np.ndarray, length: int, base: int = BASES[0]) -> np.ndarray:
     """A code for each run of ``length`` consecutive words; empty if there are fewer."""
     n = len(codes) - length + 1
