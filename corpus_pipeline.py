@@ -21,8 +21,12 @@ from panelkit.sources import Tables
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language: without text or without a letter in it."""
-    found = predict_languages(docs, fit_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
+    """Drop documents in no language: without text or without a letter in it.  Where no
+    document is labelled, languages can't be told apart and every text with a letter stays."""
+    model = fit_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = predict_languages(docs, model).where(F.col("lang_pred") != UNKNOWN)
     return docs.join(found.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
 
 
