@@ -1,5 +1,5 @@
 """Readers and writers: Parquet tables, positional registry text files, exported CSVs,
-JSON response envelopes, the monthly payment service and guarded table writes."""
+JSON response envelopes and guarded table writes."""
 
 from panelkit.sources.files import (
     read_csv_with_preamble,
