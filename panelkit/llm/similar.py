@@ -2,8 +2,9 @@
 
 Documents with equal n-gram sets count as one.  The others meet where their smallest n-gram
 codes agree: each document has up to KEYS of them, and two documents at the threshold share
-none with probability 0.2**24, far below that of two codes colliding.  Where documents meet,
-a signature tree compares them: nodes hold the OR of their members' n-gram bitmaps and their
+none with probability 0.2**24, far below that of two codes colliding.  First their bitmaps
+meet, a few bits per n-gram, and only documents with a possible partner bring their n-grams.
+A signature tree compares those: nodes hold the OR of their members' n-gram bitmaps and their
 range of sizes, both trees are walked at once, and a pair of nodes is dropped when even its
 largest possible overlap is too small.  The sets of what remains are compared in full.
 """
@@ -29,6 +30,7 @@ KEYS = 24
 LEAF = 64
 FAN = 4
 MEETING_ROWS = 2000
+BLOCK_BITS = 1 << 23
 
 
 def gram_set(codes: np.ndarray) -> np.ndarray:
@@ -38,6 +40,49 @@ def gram_set(codes: np.ndarray) -> np.ndarray:
     return np.unique(run_codes(codes, min(GRAM, len(codes))))
 
 
+def sign(grams: np.ndarray) -> bytes:
+    """Bitmap of a set of n-grams, with two to four bits for each of them."""
+    width = 1 << max(8, int(2 * len(grams) - 1).bit_length())
+    bits = np.zeros(width, bool)
+    bits[(grams & np.uint64(width - 1)).astype(np.int64)] = True
+    return np.packbits(bits).tobytes()
+
+
+def may_overlap(left: np.ndarray, sizes: np.ndarray, right: np.ndarray, others: np.ndarray, percent: int) -> np.ndarray:
+    """For each pair of a left and a right bitmap whether their sets may be similar enough.
+    Shared n-grams set a bit in both, but for those that share a bit with another one."""
+    left, right = left.astype(np.float32), right.astype(np.float32)
+    spare = np.minimum.outer(sizes - left.sum(axis=1), others - right.sum(axis=1))
+    return (100 + percent) * (left @ right.T + spare) >= percent * np.add.outer(sizes, others)
+
+
+def possible_partners(table: pa.Table, percent: int) -> pa.Table:
+    """The rows (key, member, component) whose bitmap may be similar enough to that of a row
+    of another component."""
+    table = table.sort_by([("n_shingles", "ascending"), ("member", "ascending")])
+    sizes, component = table["n_shingles"].to_numpy(), table["component"].to_numpy()
+    signs = [np.frombuffer(x.as_buffer(), np.uint8) for x in table["bits"]]
+    widths = np.array([8 * len(x) for x in signs])
+    # Wider bitmaps belong to larger sets, so blocks of one width follow each other by size.
+    blocks, at = [], 0
+    while at < len(signs):
+        end = min(int(np.searchsorted(widths, widths[at], side="right")), at + max(1, BLOCK_BITS // int(widths[at])))
+        blocks.append(slice(at, end))
+        at = end
+    found = np.zeros(len(signs), bool)
+    for k, low in enumerate(blocks):
+        left = np.unpackbits(np.stack(signs[low]), axis=1)
+        for high in blocks[k:]:
+            if 100 * sizes[low.stop - 1] < percent * sizes[high.start]:
+                break
+            # A bitmap folds to a narrower one's width, since both use the codes' lowest bits.
+            right = np.unpackbits(np.stack(signs[high]), axis=1).reshape(high.stop - high.start, -1, left.shape[1]).max(axis=1)
+            near = may_overlap(left, sizes[low], right, sizes[high], percent) & np.not_equal.outer(component[low], component[high])
+            found[low] |= near.any(axis=1)
+            found[high] |= near.any(axis=0)
+    return table.select(["key", "member", "component"]).filter(pa.array(found))
+
+
 class Node:
     """Members of a signature tree with equal or adjacent sizes."""
 
@@ -97,11 +142,9 @@ class SignatureTree:
                 todo += [(a, y) for y in b.children]
 
     def leaf_pairs(self, a: Node, b: Node, percent: int) -> Iterator[tuple[int, int]]:
-        left = np.stack([self.bitmap(m) for m in a.members]).astype(np.float32)
-        right = left if a is b else np.stack([self.bitmap(m) for m in b.members]).astype(np.float32)
-        sizes, others = self.sizes[a.members], self.sizes[b.members]
-        spare = np.minimum.outer(sizes - left.sum(axis=1), others - right.sum(axis=1))
-        near = (100 + percent) * (left @ right.T + spare) >= percent * np.add.outer(sizes, others)
+        left = np.stack([self.bitmap(m) for m in a.members])
+        right = left if a is b else np.stack([self.bitmap(m) for m in b.members])
+        near = may_overlap(left, self.sizes[a.members], right, self.sizes[b.members], percent)
         for x, y in zip(*np.nonzero(np.triu(near, 1) if a is b else near)):
             yield int(a.members[x]), int(b.members[y])
 
@@ -152,8 +195,9 @@ def similar_groups(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", t
                     batch.column(0), pa.array([len(x) for x in sets], pa.int64()),
                     pa.array([xxhash.xxh3_128_digest(x.tobytes()) if len(x) else None for x in sets], pa.binary()),
                     pa.array([x[:KEYS].view(np.int64) for x in sets], pa.list_(pa.int64())),
+                    pa.array([sign(x) for x in sets], pa.binary()),
                 ],
-                ["doc_id", "n_shingles", "digest", "keys"],
+                ["doc_id", "n_shingles", "digest", "keys", "bits"],
             )
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,27 +206,31 @@ def similar_groups(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", t
             grams = [gram_set(known.of(value.as_py().encode().split())).tobytes() for value in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(grams, pa.binary())], ["member", "grams"])
 
-    sketches = reliable_checkpoint(rows.mapInArrow(sketch, "doc_id bigint, n_shingles bigint, digest binary, keys array<bigint>"))
+    sketches = reliable_checkpoint(rows.mapInArrow(sketch, "doc_id bigint, n_shingles bigint, digest binary, keys array<bigint>, bits binary"))
     usable = sketches.where("digest is not null and doc_id is not null")
     classes = usable.groupBy("digest").agg(F.min("doc_id").alias("member"), F.first("keys").alias("keys"))
     keys = reliable_checkpoint(classes.select("member", F.explode("keys").alias("key")))
     shared = keys.groupBy("key").count().where("count > 1").select("key")
     keys = reliable_checkpoint(keys.join(shared, "key"))
-    wanted = keys.select("member").distinct()
-    texts = rows.join(wanted, F.col("doc_id") == F.col("member"), "left_semi")
-    sets = reliable_checkpoint(texts.mapInArrow(collect, "member bigint, grams binary")).dropDuplicates(["member"])
+    signs = usable.select(F.col("doc_id").alias("member"), "n_shingles", "bits")
+
+    def deal(places: DataFrame, all_pairs: bool) -> DataFrame:
+        """Crowded keys are dealt into lanes; with ``all_pairs`` every two lanes meet as well."""
+        crowds = places.groupBy("key").agg(F.count("*").alias("crowd")).where("crowd > 1")
+        lanes = crowds.select("key", F.ceil(F.col("crowd") / MEETING_ROWS).alias("lanes"))
+        dealt = places.join(lanes, "key").withColumn("lane", F.pmod(F.xxhash64("member"), "lanes"))
+        other = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)) if all_pairs else F.col("lane")
+        dealt = dealt.withColumn("other", other)
+        return dealt.select("key", "member", "component", F.least("lane", "other").alias("low"), F.greatest("lane", "other").alias("high"))
 
     def meet(places: DataFrame, all_pairs: bool) -> DataFrame:
-        """Links found among the members of each key.  Crowded keys are dealt into lanes; with
-        ``all_pairs`` every two lanes meet as well."""
-        crowds = places.groupBy("key").agg(F.ceil(F.count("*") / MEETING_ROWS).alias("lanes"))
-        dealt = places.join(crowds, "key").withColumn("lane", F.pmod(F.xxhash64("member"), "lanes"))
-        if all_pairs:
-            dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-        else:
-            dealt = dealt.withColumn("other", F.col("lane"))
-        dealt = dealt.select("key", "member", "component", F.least("lane", "other").alias("low"), F.greatest("lane", "other").alias("high"))
-        full = dealt.join(sets, "member").select("key", "low", "high", "component", "grams")
+        """Links found among the members (key, member, component) of each key."""
+        signed = deal(places, all_pairs).join(signs, "member").groupBy("key", "low", "high")
+        hopeful = signed.applyInArrow(lambda table: possible_partners(table, percent), "key bigint, member bigint, component bigint")
+        hopeful = reliable_checkpoint(hopeful.distinct())
+        wanted = hopeful.select(F.col("member").alias("doc_id")).distinct()
+        sets = rows.join(wanted, "doc_id", "left_semi").mapInArrow(collect, "member bigint, grams binary").dropDuplicates(["member"])
+        full = deal(hopeful, all_pairs).join(sets, "member").select("key", "low", "high", "component", "grams")
         return full.groupBy("key", "low", "high").applyInArrow(lambda table: link_members(table, percent), "a bigint, b bigint")
 
     # Most groups come together where their smallest key agrees, with one row per document.

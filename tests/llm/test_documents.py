@@ -6,6 +6,8 @@ import re
 from collections import Counter
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from panelkit.llm.copies import DOCUMENT_COPIES_SQL, document_copies_job, mark_c
 from panelkit.llm.language import fit_languages, held_out, predict_languages
 from panelkit.llm.mixing import mix_sources
 from panelkit.llm.repeats import remove_repeats
-from panelkit.llm.similar import similar_groups
+from panelkit.llm.similar import possible_partners, sign, similar_groups
 from panelkit.sources import Tables
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -88,6 +90,18 @@ def test_similar_documents_of_a_table(spark, odd):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in similar_groups(table).collect()} == similar_by_pairs(texts)
 
 
+def test_bitmaps_keep_every_similar_pair():
+    random = np.random.default_rng(5)
+    sets = []
+    for size in (1, 3, 60, 127, 129, 500, 513, 9000):
+        grams = random.integers(0, 2**63, size).astype(np.uint64)
+        sets += [grams, grams[: -(-9 * size // 10)], random.integers(0, 2**63, size).astype(np.uint64)]
+    rows = {"key": [1] * len(sets), "member": range(len(sets)), "component": range(len(sets)), "n_shingles": map(len, sets), "bits": map(sign, sets)}
+    found = set(possible_partners(pa.table({name: pa.array(list(column)) for name, column in rows.items()}), 80)["member"].to_pylist())
+    similar = {k for k, a in enumerate(sets) for j, b in enumerate(sets) if j != k and 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b))}
+    assert similar <= found and 23 not in found
+
+
 def without_repeats(texts, window):
     seen, result = set(), {}
     for doc_id, text in sorted(texts.items()):
