@@ -98,7 +98,10 @@ def remove_repeats(docs: DataFrame, window: int = 20, doc_id: str = "doc_id", te
     origins = reliable_checkpoint(origins)
     copied = origins.where("n > 1").select("anchor", "reach", F.struct("origin.doc_id", "origin.start").alias("first"))
     whole = reached.select("anchor", "reach", "doc_id", "start", F.size("passages").alias("n")).join(copied, ["anchor", "reach"])
-    single = origins.select("anchor", "origin.doc_id", "origin.start", F.posexplode("origin.passages").alias("step", "passage"))
+    # No passage occurs twice within one reach, so only anchors with different reaches are compared.
+    differing = origins.groupBy("anchor").agg(F.count("*").alias("reaches")).where("reaches > 1").select("anchor")
+    single = origins.join(differing, "anchor", "left_semi")
+    single = single.select("anchor", "origin.doc_id", "origin.start", F.posexplode("origin.passages").alias("step", "passage"))
     single = single.select("anchor", "passage", "doc_id", (F.col("start") + F.col("step")).alias("start"), F.lit(1).alias("n"))
     met = single.groupBy("anchor", "passage").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("times"))
     parts = single.join(met.where("times > 1"), ["anchor", "passage"])
