@@ -22,6 +22,7 @@ from panelkit.session import reliable_checkpoint
 from panelkit.sources import Tables
 
 ANCHOR = 8
+PLACE_BITS = np.uint64(2**31 - 1)  # a text has fewer words than that
 
 
 def window_anchors(codes: np.ndarray, window: int) -> np.ndarray:
@@ -30,13 +31,13 @@ def window_anchors(codes: np.ndarray, window: int) -> np.ndarray:
     span = window - ANCHOR + 1
     if len(runs) < span:
         return np.empty(0, np.int64)
-    best, at = runs[: len(runs) - span + 1].copy(), np.arange(len(runs) - span + 1)
-    for step in range(1, span):
-        other = runs[step : step + len(best)]
-        less = other < best
-        best[less] = other[less]
-        at[less] = np.flatnonzero(less) + step
-    return at
+    # Upper halves of the codes before positions: the first of equal ones is the smallest.
+    best, width = runs & ~PLACE_BITS | np.arange(len(runs), dtype=np.uint64), 1
+    while width < span:
+        step = min(width, span - width)
+        best = np.minimum(best[:-step], best[step:])
+        width += step
+    return (best & PLACE_BITS).astype(np.int64)
 
 
 def repeated_words(n_words: int, starts: np.ndarray, window: int) -> np.ndarray:
@@ -77,19 +78,23 @@ def remove_repeats(docs: DataFrame, window: int = 20, doc_id: str = "doc_id", te
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = word_codes()
         for batch in batches:
-            anchors, owners, starts, passages = [], [], [], []
+            anchors, owners, starts, counts, passages = [], [], [], [], []
             for own, value, at in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
                 codes = known.of(value.as_py().encode().split())
                 chosen, runs = window_anchors(codes, window), run_codes(codes, ANCHOR).view(np.int64)
                 first = np.flatnonzero(np.diff(chosen, prepend=-1))
-                last = np.append(first[1:], len(chosen))
-                passage = run_codes(codes, window, BASES[1]).view(np.int64)
-                for k in np.flatnonzero(np.isin(chosen[first], at.values.to_numpy())):
-                    anchors.append(runs[chosen[first[k]]])
-                    owners.append(own)
-                    starts.append(first[k])
-                    passages.append(passage[first[k] : last[k]])
-            columns = [pa.array(anchors, pa.int64()), pa.array(owners, pa.int64()), pa.array(starts, pa.int32()), pa.array(passages, pa.list_(pa.int64()))]
+                reach = np.diff(first, append=len(chosen))
+                shared = np.isin(chosen[first], at.values.to_numpy())
+                anchors.append(runs[chosen[first[shared]]])
+                owners.append(np.full(int(shared.sum()), own))
+                starts.append(first[shared].astype(np.int32))
+                counts.append(reach[shared])
+                passages.append(run_codes(codes, window, BASES[1]).view(np.int64)[np.repeat(shared, reach)])
+            if not anchors:
+                continue
+            ends = np.cumsum(np.concatenate([[0], *counts])).astype(np.int32)
+            columns = [pa.array(np.concatenate(x)) for x in (anchors, owners, starts)]
+            columns.append(pa.ListArray.from_arrays(ends, np.concatenate(passages)))
             yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc_id", "start", "passages"])
 
     reached = rows.join(places, "doc_id").select("doc_id", "text", "places").mapInArrow(extend, "anchor bigint, doc_id bigint, start int, passages array<bigint>")
