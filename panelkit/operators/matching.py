@@ -4,19 +4,19 @@ distributed.
 Greedy matching lets treated units choose in a fixed order, each taking its nearest
 control not yet taken.  With one shared priority order this is exactly the outcome of
 treated-proposing deferred acceptance in which every control keeps its highest-priority
-proposer, and deferred acceptance runs as DataFrame rounds: every free treated unit
-proposes to its best remaining control not already held by a higher-priority unit, each
-control keeps its best proposer, and the rejected or displaced units move on.  The result
-does not depend on how many units propose at once, so each round handles all free units in
-parallel; only the round count is sequential.
-
-Preference lists come from an exact k-nearest-neighbour search in whitened covariate space
-(Mahalanobis distance = Euclidean distance after whitening) using grid cells of growing
-side, so no region ever compares all of its treated units with all of its controls.  A
-unit whose list runs out gets a longer exact list, so truncation never changes a match.
-Caliper matching restricts candidates to boxes around each treated unit; the grid is then
-aligned with the caliper box, every allowed pair is found in one join, and the lists are
-complete.
+proposer, and deferred acceptance runs as DataFrame rounds.  The result does not depend on
+how many units propose at once, so each round handles all free units in parallel.
+
+Units with equal covariates (twins) share one list of nearest controls, and the r-th free
+twin proposes to the r-th open control of that list, so a crowd of twins needs no round of
+its own for each of them.
+
+The lists come from an exact k-nearest-neighbour search in whitened covariate space
+(Mahalanobis distance = Euclidean distance after whitening) over distinct points, using grid
+cells of growing side.  A list that runs out is replaced by a longer one, from which controls
+held by units of higher priority are left out, so truncation never changes a match.
+Caliper matching restricts candidates to boxes around each point; the grid is then aligned
+with the box, every allowed pair is found in one join, and the lists are complete.
 """
 
 from __future__ import annotations
@@ -28,7 +28,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.session import reliable_checkpoint
+from panelkit.session import LoopTable, reliable_checkpoint
+
+# Free twins that may propose in one round, and open controls each of them looks at.
+TWINS_PER_ROUND = 1024
+LOOK_AHEAD = 16
 
 
 # ---- covariance and whitening ------------------------------------------------------------
@@ -115,11 +119,11 @@ def knn_lists(treated: DataFrame, controls: DataFrame, dim: int, k: int, stratum
     n_c = ext["n"]
     tx = treated.agg(*[F.min(c).alias(f"lo{c}") for c in zc], *[F.max(c).alias(f"hi{c}") for c in zc]).collect()[0]
     if n_c == 0 or tx[f"lo{zc[0]}"] is None:
-        return spark.createDataFrame([], "tid string, j int, cid string, dist double, exhaustive boolean")
+        tid, cid = (df.schema[c].dataType.simpleString() for df, c in ((treated, "tid"), (controls, "cid")))
+        return spark.createDataFrame([], f"tid {tid}, j int, cid {cid}, dist double, exhaustive boolean")
     span = max(max(ext[f"hi{c}"], tx[f"hi{c}"]) - min(ext[f"lo{c}"], tx[f"lo{c}"]) for c in zc) or 1.0
     side = max(span * min(1.0, (4.0 * k / n_c) ** (1.0 / dim)) / 3.0, 1e-9)
     sizes = controls.groupBy(stratum).agg(F.count(F.lit(1)).alias("__nstr"))
-    # One row per stratum (macro regions): a bounded broadcast.
     pending = treated.select("tid", stratum, *zc)
     done_parts = []
     while True:
@@ -131,7 +135,7 @@ def knn_lists(treated: DataFrame, controls: DataFrame, dim: int, k: int, stratum
         w = Window.partitionBy("tid").orderBy("dist", "cid")
         ranked = cand.withColumn("j", F.row_number().over(w)).withColumn(
             "__total", F.count(F.lit(1)).over(Window.partitionBy("tid")))
-        top = ranked.where(F.col("j") <= k).join(F.broadcast(sizes), stratum)
+        top = ranked.where(F.col("j") <= k).join(sizes, stratum)
         per = top.groupBy("tid").agg(F.max("dist").alias("__kth"), F.count(F.lit(1)).alias("__kept"),
                                      F.max("__total").alias("__total"), F.max("__nstr").alias("__nstr"))
         exhaustive = F.col("__total") == F.col("__nstr")
@@ -150,6 +154,30 @@ def knn_lists(treated: DataFrame, controls: DataFrame, dim: int, k: int, stratum
     return out
 
 
+def nearest_controls(points: DataFrame, controls: DataFrame, dim: int, k: int, stratum: str = "__s",
+                     max_distance: float | None = None) -> DataFrame:
+    """Like :func:`knn_lists`, for controls that may share their covariates: the search runs
+    over distinct points, and at most ``k`` controls of each enter a list.  With
+    ``max_distance`` only controls that near are listed."""
+    zc = [f"__z{i}" for i in range(dim)]
+    places = Window.partitionBy(stratum, *zc).orderBy("cid")
+    first = controls.withColumn("__place", F.row_number().over(places)).where(F.col("__place") <= k)
+    first = reliable_checkpoint(first.withColumn("__point", F.min("cid").over(Window.partitionBy(stratum, *zc))))
+    lists = knn_lists(points, first.where(F.col("__place") == 1), dim, k, stratum)
+    found = lists.withColumnRenamed("cid", "__point").join(first.select("__point", "cid", stratum), "__point")
+    nearest = Window.partitionBy("tid").orderBy("dist", "cid")
+    found = found.withColumn("j", F.row_number().over(nearest)).where(F.col("j") <= k)
+    sizes = controls.groupBy(stratum).agg(F.count(F.lit(1)).alias("__all"))
+    whole = Window.partitionBy("tid")
+    complete = F.count(F.lit(1)).over(whole) == F.col("__all")
+    if max_distance is not None:
+        complete = complete | (F.max("dist").over(whole) > max_distance)
+    found = found.join(sizes, stratum).withColumn("exhaustive", complete)
+    if max_distance is not None:
+        found = found.where(F.col("dist") <= max_distance)
+    return found.select("tid", "j", "cid", "dist", "exhaustive")
+
+
 def box_lists(treated: DataFrame, controls: DataFrame, dim: int, box_cols: Sequence[str], widths: Sequence[float],
               stratum: str = "__s") -> DataFrame:
     """Every control of the stratum inside the caliper box |x_t - x_c| <= width on every
@@ -179,58 +207,59 @@ def box_lists(treated: DataFrame, controls: DataFrame, dim: int, box_cols: Seque
 
 # ---- deferred acceptance -----------------------------------------------------------------
 
-def deferred_acceptance(prefs: DataFrame, priority: DataFrame, extend=None) -> DataFrame:
+def deferred_acceptance(prefs: DataFrame, units: DataFrame, extend=None) -> DataFrame:
     """Treated-proposing deferred acceptance with one priority order over treated units.
 
-    ``prefs`` holds (tid, j, cid, dist, exhaustive) preference lists, ``priority`` (tid,
-    prio) with smaller prio choosing first.  ``extend(tids) -> prefs`` returns longer exact
-    lists for units whose non-exhaustive lists ran out.  Returns (tid, cid, dist) of the
-    final matches, which equal sequential greedy choice in priority order."""
-    prefs = reliable_checkpoint(prefs)
-    lens = prefs.groupBy("tid").agg(F.max("j").alias("len"), F.max(F.col("exhaustive").cast("int")).alias("exh"))
-    state = reliable_checkpoint(priority.join(lens, "tid", "left").select(
-        "tid", "prio", F.lit(1).alias("nxt"), F.lit(None).cast("string").alias("cid"), F.lit(None).cast("int").alias("jh"),
-        F.lit(False).alias("done"), F.lit(False).alias("ext"),
-        F.coalesce(F.col("exh") == 1, F.lit(True)).alias("exh")))
+    ``units`` holds (tid, point): smaller ``tid`` chooses first, and twins share a ``point``.
+    ``prefs`` holds each point's list (point, j, cid, dist, exhaustive).
+    ``extend(points, taken) -> prefs`` returns longer lists for points whose incomplete lists
+    ran out, without the controls in ``taken``.  Returns (tid, cid, dist) of the final matches,
+    which equal sequential greedy choice in ascending ``tid``."""
+    spark = units.sparkSession
+    lists, rounds = LoopTable(spark), LoopTable(spark)
+    prefs = lists.write(prefs)
+    state = rounds.write(units.select(
+        "tid", "point", F.lit(None).cast("bigint").alias("cid"), F.lit(None).cast("double").alias("dist"),
+        F.lit(False).alias("out"), F.lit(False).alias("unmatched")))
     while True:
-        holds = state.where(F.col("cid").isNotNull()).select("cid", F.col("prio").alias("hprio"))
-        free = state.where(F.col("cid").isNull() & ~F.col("done") & ~F.col("ext")).select("tid", "prio", "nxt", "exh")
-        opts = free.join(prefs.select("tid", "j", "cid"), "tid").where(F.col("j") >= F.col("nxt")).join(
-            holds, "cid", "left").where(F.col("hprio").isNull() | (F.col("hprio") > F.col("prio")))
-        best = opts.groupBy("tid", "prio").agg(F.min(F.struct("j", "cid")).alias("b")).select(
-            "tid", "prio", F.col("b.j").alias("pj"), F.col("b.cid").alias("pc"))
-        winners = best.groupBy("pc").agg(F.min(F.struct("prio", "tid", "pj")).alias("w")).select(
-            F.col("pc").alias("wc"), F.col("w.tid").alias("wtid"), F.col("w.pj").alias("wj"))
-        s = state.join(best.select("tid", "pj", "pc"), "tid", "left")
-        s = s.join(winners.select(F.col("wc").alias("held_c"), F.col("wtid").alias("displacer")),
-                   s["cid"] == F.col("held_c"), "left")
-        s = s.join(winners.select(F.col("wc").alias("won_c"), F.col("wtid").alias("won_t"), "wj"),
-                   (s["pc"] == F.col("won_c")) & (s["tid"] == F.col("won_t")), "left")
-        was_free = F.col("cid").isNull() & ~F.col("done") & ~F.col("ext")
-        proposed = F.col("pc").isNotNull()
-        won = F.col("won_t").isNotNull()
-        displaced = F.col("cid").isNotNull() & F.col("displacer").isNotNull()
-        stuck = was_free & ~proposed
-        new = s.select(
-            "tid", "prio", "exh",
-            F.when(displaced, F.col("jh") + 1).when(proposed & ~won, F.col("pj") + 1).otherwise(F.col("nxt")).alias("nxt"),
-            F.when(displaced, F.lit(None).cast("string")).when(won, F.col("pc")).otherwise(F.col("cid")).alias("cid"),
-            F.when(displaced, F.lit(None).cast("int")).when(won, F.col("pj")).otherwise(F.col("jh")).alias("jh"),
-            (F.col("done") | (stuck & F.col("exh"))).alias("done"),
-            (F.col("ext") | (stuck & ~F.col("exh"))).alias("ext"),
-        )
-        state = reliable_checkpoint(new)
-        active = state.where(F.col("cid").isNull() & ~F.col("done") & ~F.col("ext"))
-        if active.isEmpty():
-            need = state.where(F.col("ext"))
-            if extend is None or need.isEmpty():
-                break
-            ids = need.select("tid")
-            longer = extend(ids)
-            prefs = reliable_checkpoint(prefs.join(ids, "tid", "left_anti").unionByName(longer.select(*prefs.columns)))
-            lens = longer.groupBy("tid").agg(F.max("j").alias("len"), F.max(F.col("exhaustive").cast("int")).alias("exh2"))
-            state = reliable_checkpoint(state.join(lens, "tid", "left").select(
-                "tid", "prio", F.when(F.col("ext"), F.coalesce(F.col("exh2") == 1, F.lit(True))).otherwise(F.col("exh")).alias("exh"),
-                "nxt", "cid", "jh", "done", F.lit(False).alias("ext")))
-    matched = state.where(F.col("cid").isNotNull()).select("tid", "cid", F.col("jh").alias("j"))
-    return matched.join(prefs.select("tid", "j", "cid", "dist"), ["tid", "j", "cid"]).select("tid", "cid", "dist")
+        # ``out``: the list is used up.  ``unmatched``: it was complete, so nothing is left.
+        free = state.where("cid is null and not out").select("tid", "point")
+        holds = state.where("cid is not null").select("cid", F.col("tid").alias("holder"))
+        leads = free.groupBy("point").agg(F.min("tid").alias("lead"))
+        # What is held by units before the first free twin is lost to all its twins.
+        listed = prefs.join(leads, "point").join(holds, "cid", "left").where("holder is null or holder > lead")
+        listed = listed.withColumn("place", F.row_number().over(Window.partitionBy("point").orderBy("j")))
+        # Twins before a unit get better controls than it does, so it starts at its own place.
+        turns = free.withColumn("turn", F.row_number().over(Window.partitionBy("point").orderBy("tid")))
+        turns = turns.where(F.col("turn") <= TWINS_PER_ROUND)
+        looks = turns.withColumn("place", F.explode(F.sequence("turn", F.col("turn") + LOOK_AHEAD - 1)))
+        asked = looks.join(listed.select("point", "place", "cid", "dist", "holder"), ["point", "place"])
+        asked = asked.where("holder is null or holder > tid").groupBy("tid").agg(F.min(F.struct("place", "cid", "dist")).alias("ask"))
+        won = asked.groupBy(F.col("ask.cid").alias("new_cid")).agg(F.min(F.struct("tid", "ask.dist")).alias("by"))
+        won = won.select("new_cid", F.col("by.tid").alias("tid"), F.col("by.dist").alias("new_dist"))
+        complete = prefs.groupBy("point").agg(F.max("exhaustive").alias("complete"))
+        supply = leads.join(listed.groupBy("point").agg(F.count(F.lit(1)).alias("supply")), "point", "left").join(complete, "point", "left")
+        supply = supply.select("point", F.coalesce("supply", F.lit(0)).alias("supply"), F.coalesce("complete", F.lit(True)).alias("complete"))
+
+        seen = state.join(won, "tid", "left").join(turns.select("tid", "turn"), "tid", "left").join(supply, "point", "left")
+        seen = seen.join(won.select(F.col("new_cid").alias("cid"), F.lit(True).alias("displaced")), "cid", "left")
+        waiting = F.col("cid").isNull() & ~F.col("out")
+        # Twins beyond this round's turns wait, unless the list can't reach them either.
+        short = waiting & (F.coalesce("turn", F.lit(TWINS_PER_ROUND + 1)) > F.col("supply"))
+        kept = F.col("displaced").isNull()
+        state = rounds.write(seen.select(
+            "tid", "point",
+            F.coalesce("new_cid", F.when(kept, F.col("cid"))).alias("cid"),
+            F.coalesce("new_dist", F.when(kept, F.col("dist"))).alias("dist"),
+            (F.col("out") | short).alias("out"),
+            (F.col("unmatched") | (short & F.col("complete"))).alias("unmatched")))
+        if not state.where("cid is null and not out").isEmpty():
+            continue
+        spent = state.where("out and not unmatched").select("point").distinct()
+        if extend is None or spent.isEmpty():
+            return state.where("cid is not null").select("tid", "cid", "dist")
+        first = state.join(spent, "point", "left_semi").agg(F.min("tid")).first()[0]
+        taken = state.where(F.col("cid").isNotNull() & (F.col("tid") < first)).select("cid")
+        longer = reliable_checkpoint(extend(spent, taken))
+        prefs = lists.write(prefs.join(spent, "point", "left_anti").unionByName(longer.select(*prefs.columns)))
+        state = rounds.write(state.withColumn("out", F.col("unmatched")))

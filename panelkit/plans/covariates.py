@@ -109,12 +109,12 @@ def imputation_report_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def jobs_panel_with_treatment_year_job(spark: SparkSession, folder: str) -> DataFrame:
-    from panelkit.plans.jobs import jobs_by_sector_job, jobs_panel
+    from panelkit.plans.jobs import jobs_panel, sector_jobs_once
     from panelkit.plans.payments import adoption_arms_job
     from panelkit.plans.registry import unit_cohorts
 
     cohorts = unit_cohorts(adoption_arms_job(spark, folder)).select("id_municipio", "ano_tratamento")
-    jobs = jobs_by_sector_job(spark, folder).join(cohorts, "id_municipio", "inner")
+    jobs = sector_jobs_once(spark, folder).join(cohorts, "id_municipio", "inner")
     return jobs_panel(jobs, extra_keys=("ano_tratamento",))
 
 

@@ -17,7 +17,8 @@ from panelkit.functions import (
     sector_overwrite,
 )
 from panelkit.functions.sectors import RESIDUAL, TOTAL
-from panelkit.operators.panel import balance, grid, observed_axis
+from panelkit.operators.panel import add_total, balance, grid, observed_axis
+from panelkit.session import reliable_checkpoint
 from panelkit.sources import Tables
 
 JOBS = "quantidade_vinculos_ativos"
@@ -77,8 +78,9 @@ def _smallest_name_cell(df: DataFrame, keys: list[str], values: list[str]) -> Da
     return df.groupBy(*keys).agg(best.alias("b")).select(*keys, *[F.col(f"b.{v}").alias(v) for v in values])
 
 
-def jobs_panel(jobs: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
-    """Balanced id x five sectors (Total included) x observed years panel of jobs.
+def jobs_panel(jobs: DataFrame, extra_keys: tuple[str, ...] = (), with_total: bool = True) -> DataFrame:
+    """Balanced id x sector x observed years panel of jobs, over the four sectors and, unless
+    ``with_total`` is false, their Total.
 
     Null ids are dropped; where several names share a cell the smallest non-null name's
     row wins; Total sums the four sectors per (id, year[, extra keys]); cells without a row
@@ -88,12 +90,10 @@ def jobs_panel(jobs: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     base = jobs.where(F.col("id_municipio").isNotNull())
     measures = [JOBS, *extra_keys]
     cells = _smallest_name_cell(base, ["id_municipio", "setor", "ano"], measures)
-    totals = cells.groupBy("id_municipio", "ano", *extra_keys).agg(F.sum(JOBS).alias(JOBS)).withColumn("setor", F.lit(TOTAL))
-    cells = cells.select("id_municipio", "setor", "ano", *measures).unionByName(
-        totals.select("id_municipio", "setor", "ano", *measures)
-    )
+    if with_total:
+        cells = add_total(cells, ["id_municipio", "ano", *extra_keys], "setor", [JOBS], TOTAL)
     units = base.groupBy("id_municipio").agg(F.min("nome_municipio").alias("nome_municipio"))
-    skeleton = grid(units, {"setor": PANEL_SECTORS, "ano": observed_axis(base, "ano")})
+    skeleton = grid(units, {"setor": PANEL_SECTORS if with_total else SECTORS, "ano": observed_axis(base, "ano")})
     fill = {JOBS: 0.0, **{k: 0 for k in extra_keys}}
     panel = balance(skeleton, cells, ["id_municipio", "setor", "ano"], fill)
     return panel.select(
@@ -103,10 +103,13 @@ def jobs_panel(jobs: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
 
 
 def _micro_sums(rais: DataFrame, sector_col) -> DataFrame:
+    """Jobs per id, sector and year.  The sums are written once, since a panel takes its units,
+    its years and its cells from them; the microdata are read a single time."""
     facts = rais.where(F.col("id_municipio").isNotNull()).select(
         "id_municipio", F.col("ano").cast("int").alias("ano"), sector_col.alias("setor"), F.col(JOBS)
     )
-    return facts.groupBy("id_municipio", "setor", "ano").agg(F.coalesce(F.sum(JOBS).cast("double"), F.lit(0.0)).alias(JOBS))
+    sums = facts.groupBy("id_municipio", "setor", "ano").agg(F.coalesce(F.sum(JOBS).cast("double"), F.lit(0.0)).alias(JOBS))
+    return reliable_checkpoint(sums)
 
 
 def jobs_panel_from_micro(rais: DataFrame) -> DataFrame:
@@ -185,8 +188,18 @@ def population_extract_job(spark: SparkSession, folder: str) -> DataFrame:
     return population_extract(t.populacao, t.uf_dir, t.mun_dir)
 
 
+def sector_jobs_once(spark: SparkSession, folder: str) -> DataFrame:
+    """The jobs by sector, written once for plans that need them several times, so that the
+    census is read a single time."""
+    return reliable_checkpoint(jobs_by_sector_job(spark, folder))
+
+
 def jobs_panel_job(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs_panel(jobs_by_sector_job(spark, folder))
+    return jobs_panel(sector_jobs_once(spark, folder))
+
+
+def jobs_panel_no_total_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs_panel(sector_jobs_once(spark, folder), with_total=False)
 
 
 def jobs_panel_from_micro_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,7 +211,7 @@ def jobs_panel_from_micro_filtered_job(spark: SparkSession, folder: str) -> Data
 
 
 def jobs_balance_audit_job(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs_balance_audit(jobs_by_sector_job(spark, folder))
+    return jobs_balance_audit(sector_jobs_once(spark, folder))
 
 
 def sector_presets_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -264,6 +277,8 @@ _DIV_NUM_SQL = """CASE WHEN r.cnae_2 IS NULL THEN 0
 _OVERWRITE_SQL = """CASE WHEN {d} BETWEEN 35 AND 99 THEN 'Servicos' WHEN {d} = 84 THEN 'Setor Publico'
   WHEN {d} BETWEEN 5 AND 33 THEN 'Industria' WHEN {d} BETWEEN 1 AND 3 THEN 'Agro' ELSE 'Outros' END"""
 
+JOBS_PANEL_NO_TOTAL_SQL = f"SELECT * FROM ({JOBS_PANEL_SQL}) WHERE setor <> 'Total'"
+
 JOBS_PANEL_FROM_MICRO_SQL = f"""
 WITH sums AS (
   SELECT id_municipio, setor, ano, CAST(COALESCE(SUM(q), 0) AS DOUBLE) AS q FROM (

@@ -5,7 +5,7 @@ matched samples and flags, and effects on the matched units."""
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.operators.matching import (
@@ -13,6 +13,7 @@ from panelkit.operators.matching import (
     box_lists,
     deferred_acceptance,
     knn_lists,
+    nearest_controls,
     pooled_precision,
     whiten,
     whitening,
@@ -28,6 +29,10 @@ CALIPER_SD = 0.25
 # Matching covariates: education index, phone density, log population, log GDP per head,
 # homicide rate (population and GDP per head enter as ln(1 + x)).
 X = ["__x0", "__x1", "__x2", "__x3", "__x4"]
+COVARIATES = ["idhm_e", "densidade_tel", "log_populacao", "log_pib_per_capita", "taxa_homicidio"]
+DISTANCE_CALIPERS = {"0.25": 0.25, "0.5": 0.5, "1": 1.0, "sem caliper": None}
+# Distances that differ by no more than this count as tied.
+TIE = 1e-9
 PAIR_COLUMNS = ["id_tratado", "id_controle", "cod_regiao", "distancia", "par"]
 
 
@@ -74,52 +79,141 @@ def _empty_pairs(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], "id_tratado string, id_controle string, cod_regiao string, distancia double, par int")
 
 
+def whitened_units(units: DataFrame, cols: list[str] = X) -> DataFrame | None:
+    """The units with coordinates ``__z0..`` whose Euclidean distance is the Mahalanobis distance
+    of ``cols`` under the pooled covariance; None when an arm has fewer than two units."""
+    units = reliable_checkpoint(units.dropna(subset=cols))
+    precision = pooled_precision(arm_covariances(units, cols))
+    if precision is None:
+        return None
+    return whiten(units, cols, whitening(precision)).withColumnRenamed("cod_regiao", "__s")
+
+
 def greedy_match(units: DataFrame, caliper_sd: float | None = None, score: DataFrame | None = None,
-                 score_caliper_sd: float | None = None, k: int = 48, cols: list[str] = X) -> DataFrame:
+                 score_caliper_sd: float | None = None, max_distance: float | None = None, k: int = 48,
+                 cols: list[str] = X) -> DataFrame:
     """Greedy 1:1 regional matching without replacement on Mahalanobis distance.
 
-    Treated units choose in ascending id order, each taking the nearest untaken control
-    of its region (ties by smallest control id).  ``caliper_sd`` allows only pairs within
-    that many sample standard deviations on every covariate; ``score`` (uid, score) with
-    ``score_caliper_sd`` allows only pairs within that many deviations of the score."""
-    spark = units.sparkSession
-    units = reliable_checkpoint(units)
-    precision = pooled_precision(arm_covariances(units, cols))
-    if precision is None:
-        return _empty_pairs(spark)
-    z = whiten(units, cols, whitening(precision))
-    zc = [f"__z{i}" for i in range(len(cols))]
-    base = z.select("uid", "id_municipio", "__arm", F.col("cod_regiao").alias("__s"), *cols, *zc)
+    Treated units choose in ascending order of id and covariates, each taking the nearest
+    untaken control of its region (ties by smallest control id).  ``caliper_sd`` allows only
+    pairs within that many sample standard deviations on every covariate; ``score`` (uid, score)
+    with ``score_caliper_sd`` only pairs within that many deviations of the score;
+    ``max_distance`` only pairs at most that far apart."""
+    base = whitened_units(units, cols)
+    if base is None:
+        return _empty_pairs(units.sparkSession)
+    return _match_whitened(base, caliper_sd, score, score_caliper_sd, max_distance, k, cols).select(*PAIR_COLUMNS)
+
+
+def _match_whitened(base: DataFrame, caliper_sd: float | None = None, score: DataFrame | None = None,
+                    score_caliper_sd: float | None = None, max_distance: float | None = None, k: int = 48,
+                    cols: list[str] = X) -> DataFrame:
+    """The pairs of :func:`greedy_match` with the ``uid`` of both units, from whitened units."""
+    dim = len(cols)
     if score is not None:
         base = base.join(score.select("uid", F.col("score").alias("__score")), "uid", "left")
-    base = reliable_checkpoint(base)
-    treated = base.where(F.col("__arm") == 1).withColumnRenamed("uid", "tid")
-    controls = base.where(F.col("__arm") == 0).withColumnRenamed("uid", "cid")
-    if caliper_sd is not None:
-        sds = base.agg(*[F.stddev_samp(c).alias(c) for c in cols]).collect()[0]
-        widths = [caliper_sd * (sds[c] or 0.0) for c in cols]
-        prefs, extend = box_lists(treated, controls, len(zc), cols, widths), None
-    elif score is not None:
-        sd = base.agg(F.stddev_samp("__score")).collect()[0][0] or 0.0
-        prefs, extend = box_lists(treated, controls, len(zc), ["__score"], [score_caliper_sd * sd]), None
+    # Regions don't compete, so their units may be numbered one region after the other.
+    order = ["__s", "id_municipio", *cols]
+    treated = reliable_checkpoint(global_rank(base.where("__arm = 1"), order, rank_col="tid")[0])
+    controls = reliable_checkpoint(global_rank(base.where("__arm = 0"), order, rank_col="cid")[0])
+    boxed = caliper_sd is not None or score is not None
+    if not boxed and max_distance is None:
+        # Any control will do, so just as many units as the region has controls find one: the first.
+        supply = controls.groupBy("__s").agg(F.count(F.lit(1)).alias("supply"))
+        lucky = treated.groupBy("__s").agg(F.min("tid").alias("first")).join(supply, "__s")
+        treated = treated.join(lucky, "__s").where(F.col("tid") < F.col("first") + F.col("supply")).drop("first", "supply")
+    twins = treated.groupBy("__s", *cols).agg(F.min("tid").alias("point"))
+    treated = reliable_checkpoint(treated.join(twins, ["__s", *cols]))
+    points = treated.where(F.col("tid") == F.col("point"))
+
+    extend = None
+    if boxed:
+        box = cols if caliper_sd is not None else ["__score"]
+        spread = base.agg(*[F.stddev_samp(c).alias(c) for c in box]).first()
+        widths = [(caliper_sd if caliper_sd is not None else score_caliper_sd) * (spread[c] or 0.0) for c in box]
+        prefs = box_lists(points, controls, dim, box, widths)
     else:
         sizes = {"k": k}
-        prefs = knn_lists(treated, controls, len(zc), k)
+        prefs = nearest_controls(points, controls, dim, k, max_distance=max_distance)
 
-        def extend(ids: DataFrame) -> DataFrame:
+        def extend(spent: DataFrame, taken: DataFrame) -> DataFrame:
             sizes["k"] *= 4
-            return knn_lists(treated.join(ids, "tid", "left_semi"), controls, len(zc), sizes["k"])
-
-    priority, _ = global_rank(treated.select("tid", "id_municipio"), ["id_municipio", "tid"], rank_col="prio")
-    matches = deferred_acceptance(prefs, priority.select("tid", "prio"), extend)
-    named = matches.join(treated.select("tid", F.col("id_municipio").alias("id_tratado"), F.col("__s").alias("cod_regiao")),
-                         "tid").join(controls.select("cid", F.col("id_municipio").alias("id_controle")), "cid")
-    named = named.join(priority.select("tid", "prio"), "tid")
-    ranked, _ = global_rank(named, ["prio"], rank_col="par")
-    return ranked.select("id_tratado", "id_controle", "cod_regiao", F.col("dist").alias("distancia"),
+            left = controls.join(taken, "cid", "left_anti")
+            more = nearest_controls(points.join(spent, "point", "left_semi"), left, dim, sizes["k"], max_distance=max_distance)
+            return more.withColumnRenamed("tid", "point")
+
+    matches = deferred_acceptance(prefs.withColumnRenamed("tid", "point"), treated.select("tid", "point"), extend)
+    chosen = treated.select("tid", F.col("uid").alias("uid_tratado"), F.col("id_municipio").alias("id_tratado"), F.col("__s").alias("cod_regiao"), *cols)
+    taken = controls.select("cid", F.col("uid").alias("uid_controle"), F.col("id_municipio").alias("id_controle"))
+    named = matches.join(chosen, "tid").join(taken, "cid")
+    ranked, _ = global_rank(named, ["id_tratado", *cols, "tid"], rank_col="par")
+    return ranked.select("uid_tratado", "uid_controle", "id_tratado", "id_controle", "cod_regiao", F.col("dist").alias("distancia"),
                          F.col("par").cast("int").alias("par"))
 
 
+def nearest_pairs(units: DataFrame, nearest: int = 10, cols: list[str] = X) -> DataFrame:
+    """For every treated unit its ``nearest`` controls of the same region by Mahalanobis distance.
+
+    ``ordem`` is 1 plus the number of the region's controls nearer by more than TIE; all ties
+    for the last place are kept.  The search runs over distinct covariate points on both sides,
+    and lists that end within a tie are searched again with more points."""
+    base = whitened_units(units, cols)
+    if base is None:
+        return units.sparkSession.createDataFrame([], "id_tratado string, id_controle string, cod_regiao string, distancia double, ordem int")
+    dim = len(cols)
+    base = reliable_checkpoint(base.join(base.groupBy("__arm", "__s", *cols).agg(F.min("uid").alias("point")), ["__arm", "__s", *cols]))
+    points = base.where(F.col("uid") == F.col("point"))
+    left = points.where("__arm = 1").withColumnRenamed("uid", "tid")
+    controls = points.where("__arm = 0").withColumnRenamed("uid", "cid")
+    sizes = base.where("__arm = 0").groupBy(F.col("point").alias("cid")).agg(F.count(F.lit(1)).alias("n"))
+    found, k = None, nearest + 1
+    while True:
+        lists = knn_lists(left, controls, dim, k).join(sizes, "cid").withColumn("ordem", F.expr(
+            f"1 + coalesce(sum(n) over (partition by tid order by dist range between unbounded preceding and {TIE}D preceding), 0)"))
+        whole = Window.partitionBy("tid")
+        lists = reliable_checkpoint(lists.withColumn("whole", F.max("exhaustive").over(whole) | (F.max("ordem").over(whole) > nearest)))
+        part = lists.where("whole")
+        found = part if found is None else found.unionByName(part)
+        tied = lists.where("not whole").select("tid").distinct()
+        if tied.isEmpty():
+            break
+        left, k = reliable_checkpoint(left.join(tied, "tid", "left_semi")), 4 * k
+    near = found.where(F.col("ordem") <= nearest)
+    treated = base.where("__arm = 1").select(F.col("point").alias("tid"), F.col("id_municipio").alias("id_tratado"), F.col("__s").alias("cod_regiao"))
+    members = base.where("__arm = 0").select(F.col("point").alias("cid"), F.col("id_municipio").alias("id_controle"))
+    return near.join(treated, "tid").join(members, "cid").select(
+        "id_tratado", "id_controle", "cod_regiao", F.col("dist").alias("distancia"), F.col("ordem").cast("int").alias("ordem"))
+
+
+def match_balance(units: DataFrame, calipers: dict[str, float | None] = DISTANCE_CALIPERS) -> DataFrame:
+    """Units, covariate means and standardised mean differences per arm, before matching and
+    after greedy matching under each caliper on the distance."""
+    units = reliable_checkpoint(units)
+    base = whitened_units(units)
+    samples = units.select(F.lit("antes").alias("amostra"), "__arm", *X)
+    for label, caliper in calipers.items():
+        if base is None:
+            break
+        pairs = reliable_checkpoint(_match_whitened(base, max_distance=caliper))
+        members = pairs.select(F.col("uid_tratado").alias("uid"), F.lit(1).alias("__arm")).unionByName(
+            pairs.select(F.col("uid_controle").alias("uid"), F.lit(0).alias("__arm")))
+        samples = samples.unionByName(units.join(members, ["uid", "__arm"], "left_semi").select(F.lit(label).alias("amostra"), "__arm", *X))
+    values = F.inline(F.array(*[F.struct(F.lit(name).alias("covariavel"), F.col(c).alias("x")) for name, c in zip(COVARIATES, X)]))
+    treated, control = F.col("__arm") == 1, F.col("__arm") == 0
+    stats = samples.select("amostra", "__arm", values).groupBy("amostra", "covariavel").agg(
+        F.count_if(treated).alias("n_tratados"), F.count_if(control).alias("n_controles"),
+        F.avg(F.when(treated, F.col("x"))).alias("media_tratados"), F.avg(F.when(control, F.col("x"))).alias("media_controles"),
+        F.stddev_samp(F.when(treated, F.col("x"))).alias("s"))
+    # Samples without a single unit have rows as well.
+    labels = units.sparkSession.createDataFrame([(s, c) for s in ("antes", *calipers) for c in COVARIATES], "amostra string, covariavel string")
+    stats = reliable_checkpoint(stats)
+    spread = stats.where("amostra = 'antes' and s > 0").select("covariavel", F.col("s").alias("spread"))
+    full = labels.join(stats, ["amostra", "covariavel"], "left").join(spread, "covariavel", "left")
+    return full.select(
+        "amostra", "covariavel", F.coalesce("n_tratados", F.lit(0)).alias("n_tratados"), F.coalesce("n_controles", F.lit(0)).alias("n_controles"),
+        "media_tratados", "media_controles", ((F.col("media_tratados") - F.col("media_controles")) / F.col("spread")).alias("dif_padronizada"))
+
+
 def fit_logit(units: DataFrame, label: str, columns: list[str]) -> np.ndarray | None:
     """Coefficients (intercept first) of an unpenalised logistic regression, or None when the
     likelihood has no maximum.
@@ -225,6 +319,14 @@ def greedy_match_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
     return greedy_match(matching_units(_buffered(spark, folder)))
 
 
+def mahalanobis_candidate_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
+    return nearest_pairs(matching_units(_buffered(spark, folder)))
+
+
+def match_balance_by_caliper_job(spark: SparkSession, folder: str) -> DataFrame:
+    return match_balance(matching_units(_buffered(spark, folder)))
+
+
 def caliper_match_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
     return greedy_match(matching_units(_buffered(spark, folder)), caliper_sd=CALIPER_SD)
 

@@ -40,13 +40,13 @@ def read_envelopes(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
 
 
-def latest_landings(envelope: DataFrame) -> DataFrame:
-    """Per requested month only the responses with the greatest landing time, identical
-    responses counted once.  The month maxima are one row per month, and the semi join
+def latest_landings(envelope: DataFrame, body: str = "value") -> DataFrame:
+    """Per requested month only the responses with the greatest landing time, responses with
+    an identical ``body`` counted once.  The month maxima are one row per month, and the semi join
     keeps the (large) response rows where they are."""
     latest = envelope.groupBy("data_base").agg(F.max("fetched_at").alias("fetched_at"))
     kept = envelope.join(latest, ["data_base", "fetched_at"], "left_semi")
-    return kept.dropDuplicates(["data_base", "fetched_at", "value"])
+    return kept.dropDuplicates(["data_base", "fetched_at", body])
 
 
 def payment_rows(envelope: DataFrame) -> DataFrame:
@@ -55,6 +55,17 @@ def payment_rows(envelope: DataFrame) -> DataFrame:
     return latest_landings(envelope).select(F.inline("value")).select(*[n for n, _ in PAYMENT_FIELDS])
 
 
+def payment_rows_from_json(responses: DataFrame) -> DataFrame:
+    """One row per record of each month's latest landing, from raw response texts (``corpo``).
+
+    A null text, one that is not JSON and an object without a ``value`` array give no rows;
+    fields that a record lacks are null and fields it has besides are ignored."""
+    envelope = T.StructType([T.StructField("value", T.ArrayType(PAYMENT_ELEMENT), True)])
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = latest_landings(responses, "corpo").select(F.from_json("corpo", envelope, strict).alias("r"))
+    return parsed.select(F.inline("r.value"))
+
+
 def payment_month_gaps(rows: DataFrame, first: int = LAUNCH_MONTH, last: int = LAST_MONTH) -> DataFrame:
     """(unit, month) pairs of the study window with no payment row for that unit."""
     have = rows.where(F.col("Municipio_Ibge").isNotNull()).select("Municipio_Ibge", "AnoMes").distinct()
@@ -197,6 +208,10 @@ def payment_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     return payment_rows(read_envelopes(spark, Tables(spark, folder).path("pix_envelope")))
 
 
+def payment_rows_from_json_job(spark: SparkSession, folder: str) -> DataFrame:
+    return payment_rows_from_json(Tables(spark, folder).pix_json)
+
+
 def payment_month_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
     return payment_month_gaps(payment_rows_job(spark, folder))
 

@@ -19,8 +19,8 @@ from panelkit.functions import (
 )
 from panelkit.functions.sectors import SECTORS, TOTAL
 from panelkit.operators.panel import add_total, balance, grid, running_sum
-from panelkit.sources import Tables, read_positional_csv, read_shards, select_by_position
-from panelkit.session import ensure_checkpoint_dir
+from panelkit.session import ensure_checkpoint_dir, reliable_checkpoint
+from panelkit.sources import Tables, read_positional_csv, read_shards, select_by_position, split_lines
 from panelkit.sources.sinks import latest_per_key, upsert_table
 
 # Field positions of the register's headerless layouts that the jobs use.
@@ -34,6 +34,16 @@ PANEL_SECTORS = SECTORS + [TOTAL]
 OPT_IN_FLAGS = ("S",)
 
 
+def split_simples_lines(lines: DataFrame) -> DataFrame:
+    """Fields 0, 4, 5 and 6 of tax-regime lines held as Latin-1 bytes in column ``linha``."""
+    return split_lines(lines, "linha", SIMPLES_LAYOUT, SIMPLES_WIDTH)
+
+
+def split_establishment_lines(lines: DataFrame) -> DataFrame:
+    """Fields 0, 11 and 20 of establishment lines held as Latin-1 bytes in column ``linha``."""
+    return split_lines(lines, "linha", ESTABLISHMENT_LAYOUT, ESTABLISHMENT_WIDTH)
+
+
 def read_simples_text(spark: SparkSession, path: str) -> DataFrame:
     """Tax-regime file in its delivered text layout (fields 0, 4, 5, 6; ';', Latin-1)."""
     return read_positional_csv(spark, path, SIMPLES_LAYOUT, width=SIMPLES_WIDTH)
@@ -46,11 +56,15 @@ def read_establishment_shards(spark: SparkSession, pattern: str) -> DataFrame:
 
 
 def simples_fields(simples: DataFrame) -> DataFrame:
-    """The tax-regime fields by layout position, whatever the stored column names."""
-    return select_by_position(simples, SIMPLES_LAYOUT)
+    """The tax-regime fields: as the text readers name them, else by layout position,
+    whatever the stored column names."""
+    return simples if simples.columns == list(SIMPLES_LAYOUT.values()) else select_by_position(simples, SIMPLES_LAYOUT)
 
 
 def establishment_fields(estabelecimentos: DataFrame) -> DataFrame:
+    """The establishment fields, found like those of :func:`simples_fields`."""
+    if estabelecimentos.columns == list(ESTABLISHMENT_LAYOUT.values()):
+        return estabelecimentos
     return select_by_position(estabelecimentos, ESTABLISHMENT_LAYOUT)
 
 
@@ -233,12 +247,32 @@ def registry_flows_job(spark: SparkSession, folder: str) -> DataFrame:
     return registry_flows(mei_establishments_job(spark, folder))
 
 
+def registry_flows_from_files(spark: SparkSession, simples_path: str, establishment_pattern: str) -> DataFrame:
+    """Flows from the register's text files: one tax-regime file and every establishment file
+    that matches the pattern."""
+    lifespans = mei_lifespans(read_simples_text(spark, simples_path))
+    return registry_flows(mei_establishments(read_establishment_shards(spark, establishment_pattern), lifespans))
+
+
+def registry_flows_from_text_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Flows from tables that hold the lines of the register's text files."""
+    t = Tables(spark, folder)
+    lifespans = mei_lifespans(split_simples_lines(t.simples_text))
+    return registry_flows(mei_establishments(split_establishment_lines(t.estabelecimentos_text), lifespans))
+
+
+def flows_once(spark: SparkSession, folder: str) -> DataFrame:
+    """The flows, written once for panels that take units, totals and cells from them, so that
+    the register is read a single time."""
+    return reliable_checkpoint(registry_flows_job(spark, folder))
+
+
 def registry_panel_job(spark: SparkSession, folder: str) -> DataFrame:
-    return registry_panel(registry_flows_job(spark, folder))
+    return registry_panel(flows_once(spark, folder))
 
 
 def registry_panel_opening_balance_job(spark: SparkSession, folder: str) -> DataFrame:
-    return registry_panel(registry_flows_job(spark, folder), opening_balance=True)
+    return registry_panel(flows_once(spark, folder), opening_balance=True)
 
 
 def registry_bad_rows_job(spark: SparkSession, folder: str) -> DataFrame:

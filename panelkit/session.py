@@ -60,3 +60,21 @@ def reliable_checkpoint(df):
     path = os.path.join(ensure_checkpoint_dir(spark), f"table-{uuid.uuid4().hex}")
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+class LoopTable:
+    """The state of a loop, written like a reliable checkpoint in each round.  The table of the
+    round before is then deleted, so what is derived from it must not be used any more."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.path: str | None = None
+
+    def write(self, df):
+        path = os.path.join(ensure_checkpoint_dir(self.spark), f"round-{uuid.uuid4().hex}")
+        df.write.parquet(path)
+        if self.path:
+            old = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+            old.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+        self.path = path
+        return self.spark.read.parquet(path)

@@ -8,6 +8,7 @@ from panelkit.sources.files import (
     read_shards,
     read_table,
     select_by_position,
+    split_lines,
 )
 from panelkit.sources.sinks import upsert_table, write_table
 from panelkit.sources.tables import Tables
@@ -20,6 +21,7 @@ __all__ = [
     "read_shards",
     "read_table",
     "select_by_position",
+    "split_lines",
     "upsert_table",
     "write_table",
 ]

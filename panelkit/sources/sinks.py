@@ -6,24 +6,30 @@ import os
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.session import reliable_checkpoint
+
 
 def write_table(df: DataFrame, path: str, skip_empty: bool = False, partition_by: Sequence[str] | None = None,
-                mode: str = "overwrite") -> bool:
-    """Write ``df`` as Snappy Parquet at ``path``, replacing what was there.
+                mode: str = "overwrite") -> int:
+    """Write ``df`` as Snappy Parquet at ``path``, replacing what was there, and return the
+    number of rows written.
 
-    With ``skip_empty=True`` an empty result leaves the previous output in place; the
-    check reads at most one row.  Returns whether anything was written.
+    With ``skip_empty=True`` an empty result leaves the previous output in place; the rows are
+    then written to the checkpoint folder first, so they are computed only once.
     """
-    if skip_empty and df.isEmpty():
-        return False
-    writer = df.write.mode(mode).option("compression", "snappy")
+    if skip_empty:
+        df = reliable_checkpoint(df)
+        if df.isEmpty():
+            return 0
+    written = Observation()
+    writer = df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode(mode).option("compression", "snappy")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return True
+    return written.get["rows"]
 
 
 _COMMIT = "_COMMIT-"

@@ -10,6 +10,7 @@ CASES = [
     ("jobs_extract_job", "JOBS_EXTRACT_SQL"),
     ("population_extract_job", "POPULATION_EXTRACT_SQL"),
     ("jobs_panel_job", "JOBS_PANEL_SQL"),
+    ("jobs_panel_no_total_job", "JOBS_PANEL_NO_TOTAL_SQL"),
     ("jobs_panel_from_micro_job", "JOBS_PANEL_FROM_MICRO_SQL"),
     ("jobs_panel_from_micro_filtered_job", "JOBS_PANEL_FROM_MICRO_FILTERED_SQL"),
     ("jobs_balance_audit_job", "JOBS_BALANCE_AUDIT_SQL"),

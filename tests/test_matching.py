@@ -76,34 +76,32 @@ def test_greedy_example_differs_from_optimal(spark):
     assert got == {("T1", "C1"): 1, ("T2", "C2"): 2}
 
 
-def _brute_greedy(rows, caliper=None):
+def _distances(rows):
+    """Mahalanobis distance between two units by name, under the pooled covariance."""
     import numpy as np
 
     x = {r[0]: np.array(r[3:], dtype=float) for r in rows}
-    arm = {r[0]: r[1] for r in rows}
-    reg = {r[0]: r[2] for r in rows}
-    t_ids = sorted(u for u in x if arm[u] == 1)
-    c_ids = sorted(u for u in x if arm[u] == 0)
-    c1 = np.cov(np.array([x[u] for u in t_ids]).T)
-    c0 = np.cov(np.array([x[u] for u in c_ids]).T)
-    n1, n0 = len(t_ids), len(c_ids)
-    s = ((n1 - 1) * c1 + (n0 - 1) * c0) / (n1 + n0 - 2)
-    p = np.linalg.pinv(s) if np.linalg.matrix_rank(s) < s.shape[0] else np.linalg.inv(s)
-    sd = np.std(np.array([x[u] for u in x]), axis=0, ddof=1)
+    arms = [np.array([x[r[0]] for r in rows if r[1] == arm]) for arm in (0, 1)]
+    s = sum((len(a) - 1) * np.atleast_2d(np.cov(a.T)) for a in arms) / (len(rows) - 2)
+    p = np.linalg.pinv(s)
+    return lambda a, b: float(np.sqrt((x[a] - x[b]) @ p @ (x[a] - x[b])))
+
+
+def _brute_greedy(rows, caliper=None, distance=None):
+    import numpy as np
+
+    x = {r[0]: np.array(r[3:], dtype=float) for r in rows}
+    between, sd = _distances(rows), np.std(np.array(list(x.values())), axis=0, ddof=1)
     taken, out = set(), []
-    for t in t_ids:
-        best = None
-        for c in c_ids:
-            if c in taken or reg[c] != reg[t]:
-                continue
-            if caliper is not None and np.any(np.abs(x[t] - x[c]) > caliper * sd):
-                continue
-            d = float(np.sqrt((x[t] - x[c]) @ p @ (x[t] - x[c])))
-            if best is None or (d, c) < best:
-                best = (d, c)
-        if best:
+    for t in sorted(r for r in rows if r[1] == 1):
+        near = [(round(between(t[0], c[0]), 9), c[0]) for c in rows if c[1] == 0 and c[2] == t[2] and c[0] not in taken]
+        if caliper is not None:
+            near = [(d, c) for d, c in near if np.all(np.abs(x[t[0]] - x[c]) <= caliper * sd)]
+        near = [(d, c) for d, c in near if distance is None or d <= distance]
+        if near:
+            best = min(near)
             taken.add(best[1])
-            out.append((t, best[1], best[0]))
+            out.append((t[0], best[1], best[0]))
     return out
 
 
@@ -129,3 +127,72 @@ def test_greedy_equals_sequential_loop(spark, caliper):
     assert all(r.distancia == pytest.approx(dist[(r.id_tratado, r.id_controle)]) for r in got)
     order = [r.id_tratado for r in sorted(got, key=lambda r: r.par)]
     assert order == sorted(order) and sorted(r.par for r in got) == list(range(1, len(got) + 1))
+
+
+def _crowd_rows():
+    """Crowds of equal units in a region short of controls and in one with enough of them."""
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    rows = [(f"t{i:03d}", 1, "1", 0.0, 0.0) for i in range(40)] + [(f"c{i:03d}", 0, "1", 0.0, 0.0) for i in range(15)]
+    rows += [(f"c{i:03d}", 0, "1", *rng.normal(size=2).round(2)) for i in range(15, 60)]
+    rows += [(f"t{i:03d}", 1, "2", *rng.normal(size=2).round(1)) for i in range(40, 80)]
+    return rows + [(f"c{i:03d}", 0, "2", *rng.normal(size=2).round(1)) for i in range(60, 85)]
+
+
+def _frame(spark, rows):
+    columns = "".join(f", __x{i} double" for i in range(len(rows[0]) - 3))
+    return spark.createDataFrame([(r[0], r[0], r[1], r[2], *map(float, r[3:])) for r in rows],
+                                 f"uid string, id_municipio string, __arm int, cod_regiao string{columns}")
+
+
+def test_crowds_take_few_rounds_and_match_like_the_loop(spark, monkeypatch):
+    from panelkit.session import LoopTable
+
+    written, write = [], LoopTable.write
+    monkeypatch.setattr(LoopTable, "write", lambda self, df: written.append(1) or write(self, df))
+    rows = _crowd_rows()
+    got = matching.greedy_match(_frame(spark, rows), cols=["__x0", "__x1"]).collect()
+    assert sorted((r.id_tratado, r.id_controle) for r in got) == sorted((t, c) for t, c, _ in _brute_greedy(rows))
+    assert len(written) < 25
+
+
+@pytest.mark.parametrize("limit", [0.3, 1.0])
+def test_distance_caliper_equals_sequential_loop(spark, limit):
+    rows = _crowd_rows()
+    got = matching.greedy_match(_frame(spark, rows), cols=["__x0", "__x1"], max_distance=limit, k=5).collect()
+    want = _brute_greedy(rows, distance=limit)
+    assert sorted((r.id_tratado, r.id_controle) for r in got) == sorted((t, c) for t, c, _ in want)
+
+
+def test_nearest_pairs_keep_ties(spark):
+    import numpy as np
+
+    rows = _crowd_rows()
+    distance = _distances(rows)
+    want = set()
+    for t in (r for r in rows if r[1] == 1):
+        near = {c[0]: distance(t[0], c[0]) for c in rows if c[1] == 0 and c[2] == t[2]}
+        for c, d in near.items():
+            place = 1 + int(np.sum(np.array(list(near.values())) < d - 1e-9))
+            if place <= 4:
+                want.add((t[0], c, place))
+    got = matching.nearest_pairs(_frame(spark, rows), nearest=4, cols=["__x0", "__x1"]).collect()
+    assert {(r.id_tratado, r.id_controle, r.ordem) for r in got} == want and len(got) == len(want)
+    assert all(r.distancia == pytest.approx(distance(r.id_tratado, r.id_controle), abs=1e-9) for r in got)
+
+
+def test_balance_has_all_rows_and_matched_arms_of_equal_size(spark, data_root):
+    for scale in ("sf0.001", "odd"):
+        units = matching.matching_units(matching.buffered_sample_job(spark, os.path.join(data_root, scale)))
+        rows = matching.match_balance(units).collect()
+        assert len({(r.amostra, r.covariavel) for r in rows}) == len(rows) == 25
+        assert all(r.n_tratados == r.n_controles for r in rows if r.amostra != "antes")
+        before = {r.covariavel: r for r in rows if r.amostra == "antes"}
+        want = units.where("__arm = 1").agg(F.count("*"), F.avg("__x2"), F.stddev_samp("__x2")).first()
+        row = before["log_populacao"]
+        assert (row.n_tratados, row.media_tratados) == (want[0], pytest.approx(want[1]))
+        assert row.dif_padronizada == pytest.approx((row.media_tratados - row.media_controles) / want[2])
+        free = matching.greedy_match(units).count()
+        assert {r.n_tratados for r in rows if r.amostra == "sem caliper"} == {free}
+    assert len(matching.match_balance(units.where(F.lit(False))).collect()) == 25
