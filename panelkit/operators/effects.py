@@ -15,8 +15,10 @@ cross-joins units with cells or brings unit rows to the driver.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,8 +40,7 @@ def _with_meta(units: DataFrame, panel: DataFrame, by: Sequence[str], time: str,
     if not by:
         row = meta.select(F.struct("__years", "__cohorts")).scalar()
         return units.withColumns({"__years": row.getField("__years"), "__cohorts": row.getField("__cohorts")})
-    # One row per by-group (a handful of labels): a bounded broadcast.
-    return units.join(F.broadcast(meta), list(by), "inner")
+    return units.join(meta, list(by), "inner")
 
 
 def unit_series(panel: DataFrame, unit: str, time: str, y: str, cohort: str, by: Sequence[str] = ()) -> DataFrame:
@@ -151,8 +152,7 @@ def twfe(panel: DataFrame, unit: str, time: str, y: str, treat: Column, cohort:
     um = df.groupBy(*key, unit).agg(F.avg("__y").alias("__yu"), F.avg("__d").alias("__du"))
     tm = df.groupBy(*key, time).agg(F.avg("__y").alias("__yt"), F.avg("__d").alias("__dt"))
     gm = df.groupBy(*key).agg(F.avg("__y").alias("__yg"), F.avg("__d").alias("__dg"))
-    # Grand means are one row per by-group: a bounded broadcast.
-    dm = df.join(um, [*key, unit]).join(tm, [*key, time]).join(F.broadcast(gm), key).select(
+    dm = df.join(um, [*key, unit]).join(tm, [*key, time]).join(gm, key).select(
         *key, unit,
         (F.col("__y") - F.col("__yu") - F.col("__yt") + F.col("__yg")).alias("__ry"),
         (F.col("__d") - F.col("__du") - F.col("__dt") + F.col("__dg")).alias("__rd"),
@@ -161,7 +161,7 @@ def twfe(panel: DataFrame, unit: str, time: str, y: str, treat: Column, cohort:
         F.sum(F.col("__rd") * F.col("__ry")).alias("__sxy"), F.sum(F.col("__rd") * F.col("__rd")).alias("__sxx"),
         F.count(F.lit(1)).alias("n_obs"), F.count_distinct(unit).alias("n_unidades"),
     ).withColumn("coef", F.when(F.col("__sxx") > F.lit(tolerance) * F.col("n_obs"), F.col("__sxy") / F.col("__sxx")))
-    scores = dm.join(F.broadcast(sums.select(*key, "coef")), key).groupBy(*key, unit).agg(
+    scores = dm.join(sums.select(*key, "coef"), key).groupBy(*key, unit).agg(
         F.sum(F.col("__rd") * (F.col("__ry") - F.col("coef") * F.col("__rd"))).alias("__s"))
     meat = scores.groupBy(*key).agg(F.sum(F.col("__s") * F.col("__s")).alias("__meat"))
     g = F.col("n_unidades")
@@ -177,25 +177,38 @@ def att_bootstrap(panel: DataFrame, unit: str, time: str, y: str, cohort: str, b
                   draws: int = 999, alpha: float = 0.05, seed: int = 20210101) -> DataFrame:
     """Multiplier bootstrap of the group-time effects with Rademacher unit weights.
 
-    Each unit draws one weight per replicate (a hash of unit, replicate and seed, so the
-    draw is reproducible and the same across cells), the replicate deviation of a cell is
+    Each unit draws one weight per replicate (seeded by the unit, so the draw is reproducible
+    and the same across cells; sums are formed per partition, without a row per replicate), the replicate deviation of a cell is
     the weighted sum of the units' influence terms, the standard error is the normalised
     interquartile range of the deviations, and the simultaneous band uses the 1 - alpha
     quantile of the largest standardised deviation across the cells of a group."""
     by = list(by)
+    panel = reliable_checkpoint(panel.select(*by, unit, time, cohort, y))
     series = unit_series(panel, unit, time, y, cohort, by)
     diffs = unit_cell_differences(series, unit, by).where(F.col("d").isNotNull())
     cells = att_gt(panel, unit, time, y, cohort, by)
     stats = diffs.groupBy(*by, "grupo", "tempo").agg(
         F.avg(F.when(F.col("tratado"), F.col("d"))).alias("m1"), F.avg(F.when(~F.col("tratado"), F.col("d"))).alias("m0"),
         F.count_if(F.col("tratado")).alias("n1"), F.count_if(~F.col("tratado")).alias("n0"))
-    infl = diffs.join(stats, [*by, "grupo", "tempo"]).where((F.col("n1") > 0) & (F.col("n0") > 0)).select(
-        *by, unit, "grupo", "tempo",
+    stats = reliable_checkpoint(stats.where("n1 > 0 and n0 > 0").withColumn("cell", F.xxhash64(*by, "grupo", "tempo")))
+    infl = diffs.join(stats, [*by, "grupo", "tempo"]).select(
+        "cell", F.xxhash64(F.col(unit).cast("string")).alias("unit"),
         F.when(F.col("tratado"), (F.col("d") - F.col("m1")) / F.col("n1"))
         .otherwise(-(F.col("d") - F.col("m0")) / F.col("n0")).alias("psi"))
-    reps = infl.select("*", F.explode(F.sequence(F.lit(0), F.lit(draws - 1))).alias("b"))
-    weight = F.when(F.xxhash64(F.col(unit).cast("string"), F.col("b"), F.lit(seed)) % 2 == 0, F.lit(1.0)).otherwise(F.lit(-1.0))
-    dev = reps.groupBy(*by, "grupo", "tempo", "b").agg(F.sum(weight * F.col("psi")).alias("dev"))
+
+    def weighted_sums(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Sums of all replicates per cell over the units of one partition."""
+        sums: dict[int, np.ndarray] = {}
+        for frame in filter(len, frames):
+            place, units = pd.factorize(frame["unit"])
+            signs = np.stack([np.random.default_rng([seed, u & (2**64 - 1)]).integers(0, 2, draws, np.int8) for u in units.tolist()]) * 2 - 1
+            for cell, rows in frame.groupby("cell").indices.items():
+                sums[cell] = sums.get(cell, 0.0) + frame["psi"].to_numpy()[rows] @ signs[place[rows]]
+        yield pd.DataFrame({"cell": pd.Series(list(sums), dtype="int64"), "devs": list(sums.values())})
+
+    parts = infl.mapInPandas(weighted_sums, "cell bigint, devs array<double>").select("cell", F.posexplode("devs").alias("b", "part"))
+    dev = parts.groupBy("cell", "b").agg(F.sum("part").alias("dev")).join(stats.select("cell", *by, "grupo", "tempo"), "cell")
+    dev = reliable_checkpoint(dev.drop("cell"))
     iqr_norm = 2 * 0.6744897501960817
     spread = dev.groupBy(*by, "grupo", "tempo").agg(
         ((F.percentile("dev", 0.75) - F.percentile("dev", 0.25)) / F.lit(iqr_norm)).alias("se"))
@@ -207,7 +220,7 @@ def att_bootstrap(panel: DataFrame, unit: str, time: str, y: str, cohort: str, b
     out = cells.join(spread, [*by, "grupo", "tempo"], "left")
     if not by:
         out = out.withColumn("__all", F.lit(1))
-    out = out.join(F.broadcast(crit), key, "left")
+    out = out.join(crit, key, "left")
     return out.select(
         *by, "grupo", "tempo", "att", "se", "c_critico",
         (F.col("att") - F.col("c_critico") * F.col("se")).alias("banda_inferior"),

@@ -47,10 +47,6 @@ def _neighbours(df: DataFrame, side: float) -> DataFrame:
     }).drop("__o", "__cx", "__cy", "__cz")
 
 
-def _prefixed(df: DataFrame, prefix: str, cols: list[str]) -> DataFrame:
-    return df.select(*[F.col(c).alias(f"{prefix}{c}") for c in cols])
-
-
 def pairs_within(left: DataFrame, right: DataFrame, km: float, lon: str = "longitude", lat: str = "latitude",
                  how: str = "inner", radius: float = EARTH_RADIUS_KM) -> DataFrame:
     """Pairs of ``left`` and ``right`` rows strictly closer than ``km`` on the sphere.
@@ -83,12 +79,14 @@ def nearest_within_levels(queries: DataFrame, candidates: DataFrame, query_id: s
     A query is settled at the first level whose best candidate lies closer (in a straight
     line) than the cube side, because every closer candidate shares a neighbouring cube.
     Only unsettled queries go on, and each level's pending set is checkpointed, so the
-    lineage stays short and a lost executor recomputes one level only."""
+    lineage stays short and a lost executor recomputes one level only.  The search runs over
+    distinct locations on both sides, so a crowd at one point costs a single search."""
+    place = ["__qlon", "__qlat"]
     q = queries.select(F.col(query_id).alias("__qid"), F.col(lon).alias("__qlon"), F.col(lat).alias("__qlat")).distinct()
-    c = candidates.select(F.col(cand_id).alias("__cid"), F.col(lon).alias("__clon"), F.col(lat).alias("__clat")).distinct()
+    c = candidates.groupBy(F.col(lon).alias("__clon"), F.col(lat).alias("__clat")).agg(F.min(cand_id).alias("__cid"))
     empty = c.isEmpty()
-    settled = []
-    pending = q
+    found = q.select(*place, F.lit(None).cast(c.schema["__cid"].dataType).alias("__cid"), F.lit(None).cast("double").alias("__km")).limit(0)
+    pending = q.select(*place).distinct()
     side = start_km
     while not empty:
         last = side >= 2.0 * radius
@@ -97,37 +95,25 @@ def nearest_within_levels(queries: DataFrame, candidates: DataFrame, query_id: s
         rx = _cells(with_cartesian(c, "__clon", "__clat", radius), side, "__").withColumnsRenamed(
             {"__x": "__rx", "__y": "__ry", "__z": "__rz", "__cx": "__kx", "__cy": "__ky", "__cz": "__kz"})
         cand = lx.join(rx, ["__kx", "__ky", "__kz"]).select(
-            "__qid", "__qlon", "__qlat", "__cid",
+            *place, "__cid",
             great_circle_km(F.col("__qlon"), F.col("__qlat"), F.col("__clon"), F.col("__clat"), radius).alias("__km"),
             F.sqrt((F.col("__qx") - F.col("__rx")) ** 2 + (F.col("__qy") - F.col("__ry")) ** 2
                    + (F.col("__qz") - F.col("__rz")) ** 2).alias("__chord"),
         )
-        best = cand.groupBy("__qid", "__qlon", "__qlat").agg(F.min(F.struct("__km", "__cid", "__chord")).alias("__b"))
+        best = cand.groupBy(*place).agg(F.min(F.struct("__km", "__cid", "__chord")).alias("__b"))
         done = best.where(F.lit(last) | (F.col("__b.__chord") < F.lit(side))).select(
-            "__qid", "__qlon", "__qlat", F.col("__b.__cid").alias("__cid"), F.col("__b.__km").alias("__km"))
+            *place, F.col("__b.__cid").alias("__cid"), F.col("__b.__km").alias("__km"))
         done = reliable_checkpoint(done)
-        settled.append(done)
-        pending = reliable_checkpoint(pending.join(done, ["__qid", "__qlon", "__qlat"], "left_anti"))
+        found = found.unionByName(done)
+        pending = reliable_checkpoint(pending.join(done, place, "left_anti"))
         if last or pending.isEmpty():
             break
         side *= growth
-    out = q.select("__qid", "__qlon", "__qlat", F.lit(None).cast(c.schema["__cid"].dataType).alias("__cid"),
-                   F.lit(None).cast("double").alias("__km")).limit(0)
-    for part in settled:
-        out = out.unionByName(part)
-    found = out.select("__qid", "__qlon", "__qlat")
-    missing = q.join(found, ["__qid", "__qlon", "__qlat"], "left_anti").select(
-        "__qid", "__qlon", "__qlat", F.lit(None).cast(c.schema["__cid"].dataType).alias("__cid"),
-        F.lit(None).cast("double").alias("__km"))
-    return out.unionByName(missing).select(
+    return q.join(found, place, "left").select(
         F.col("__qid").alias(query_id), F.col("__qlon").alias(lon), F.col("__qlat").alias(lat),
         F.col("__cid").alias("nearest_id"), F.col("__km").alias("km"))
 
 
-def distinct_points(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.select(*cols).distinct()
-
-
 def arm_units(table: DataFrame, arm: str) -> DataFrame:
     """Distinct (id, coordinates, arm) units of a master table."""
     return table.select("id_municipio", "longitude", "latitude", F.col(arm).alias("__arm")).distinct()

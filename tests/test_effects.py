@@ -79,6 +79,17 @@ def test_bootstrap_bands_cover_estimates(spark):
     assert out and all(r.banda_inferior <= r.att <= r.banda_superior and r.se > 0 for r in out)
 
 
+def test_bootstrap_errors_agree_with_analytic_ones(spark):
+    rng = np.random.default_rng(5)
+    panel = _panel(spark, [(u, int(rng.choice([0, 3])), list(rng.normal(size=4).round(3))) for u in range(200)])
+    out = {(r.grupo, r.tempo): r for r in att_bootstrap(panel, **effects.MEI).collect()}
+    plain = {(r.grupo, r.tempo): r.se for r in att_summary(att_gt(panel, **effects.MEI, with_variance=True)).collect()}
+    assert out.keys() == plain.keys() and len(out) == 3
+    assert all(out[cell].se == pytest.approx(se, rel=0.15) for cell, se in plain.items())
+    # The largest of three standardised deviations: between one normal quantile and three independent ones.
+    assert all(1.8 < r.c_critico < 2.7 for r in out.values())
+
+
 @pytest.mark.parametrize("job", ["att_gt_mei_job", "att_gt_jobs_job", "twfe_mei_job", "twfe_jobs_job",
                                  "att_gt_mei_by_sector_job", "twfe_mei_by_sector_job"])
 def test_effect_jobs_run(spark, data_root, job):

@@ -62,6 +62,13 @@ def test_nearest_matches_brute_force(spark):
         assert got[p[0]][0] == best[1] and got[p[0]][1] == pytest.approx(best[0])
 
 
+def test_nearest_from_a_crowded_and_a_missing_place(spark):
+    queries = spark.createDataFrame([(f"q{i}", 0.0, 0.0) for i in range(30)] + [("x", None, None)], "id string, longitude double, latitude double")
+    places = spark.createDataFrame([("b", 10.0, 0.0), ("a", 10.0, 0.0), ("c", 50.0, 0.0)], "id string, longitude double, latitude double")
+    got = {r.id: r.nearest_id for r in nearest_within_levels(queries, places, "id", "id").collect()}
+    assert got == {**{f"q{i}": "a" for i in range(30)}, "x": None}
+
+
 def _units(spark, rows):
     return spark.createDataFrame(
         [(f"{i}|{x}", i, a, r, float(x)) for i, a, r, x in rows],
