@@ -83,23 +83,36 @@ def choose(names: list[str], weights: np.ndarray, row: np.ndarray) -> tuple[str,
     return names[int(margins.argmax())], float(shares.max() / shares.sum())
 
 
+def training_texts(labelled: DataFrame, text: str = "text", language: str = "lang", rows_per_language: int = 600) -> DataFrame:
+    """(lang, hash, text) of ``rows_per_language`` different texts of each language, those with
+    the smallest hashes, or of all if there are fewer.
+
+    Texts that differ in case alone count as one, as their features are equal.  Null languages
+    and texts without letters are left out.
+    """
+    usable = labelled.select(F.col(language).alias("lang"), F.col(text).alias("text")).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    usable = usable.withColumn("hash", F.xxhash64(F.lower("text")))
+    different = usable.select("lang", "hash").distinct()
+    sizes = different.groupBy("lang").agg(F.count("*").alias("texts"))
+    # A bound on the hash lets little more than the wanted number through to be ranked.
+    enough = F.lit(1.3 * rows_per_language + 60) / F.col("texts")
+    few = different.join(F.broadcast(sizes), "lang").where(F.col("hash") / F.lit(2.0**64) + 0.5 <= enough)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    wanted = few.withColumn("place", place).where(F.col("place") <= rows_per_language).select("lang", "hash")
+    return usable.join(F.broadcast(wanted), ["lang", "hash"]).groupBy("lang", "hash").agg(F.min("text").alias("text"))
+
+
 def fit_languages(labelled: DataFrame, text: str = "text", language: str = "lang", rows_per_language: int = 600) -> LanguageModel | None:
-    """Fit on at most ``rows_per_language`` texts of each language, chosen by a hash of the
-    text; null languages and texts without letters are left out.  None if nothing is left."""
-    usable = labelled.select(F.col(text).alias("text"), F.col(language).alias("lang")).where("lang is not null and text is not null")
-    share = usable.groupBy("lang").count()
-    # A hash bound per language lets about the wanted number through before texts are moved.
-    bound = F.lit(float(1 << 32)) * F.least(F.lit(1.0), F.lit(1.3 * rows_per_language) / F.col("count"))
-    chosen = usable.join(share, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 32)) <= bound)
+    """Fit on at most ``rows_per_language`` different texts of each language, chosen by a hash of
+    the text; null languages and texts without letters are left out.  None if nothing is left."""
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = [(language, text_features(text).tobytes()) for text, language in zip(*(c.to_pylist() for c in batch.columns)) if LETTER.search(text)]
-            yield pa.RecordBatch.from_arrays([pa.array([p[0] for p in pairs], pa.string()), pa.array([p[1] for p in pairs], pa.binary())], ["lang", "features"])
+            features = [text_features(value.as_py()).tobytes() for value in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(features, pa.binary())], ["lang", "hash", "features"])
 
-    sample = chosen.select("text", "lang").mapInArrow(prepare, "lang string, features binary").distinct()
-    taken = sample.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("features"))).where(F.col("place") <= rows_per_language)
-    rows = taken.select("lang", "features").toPandas()
+    chosen = training_texts(labelled, text, language, rows_per_language)
+    rows = chosen.mapInArrow(prepare, "lang string, hash bigint, features binary").toPandas().sort_values(["lang", "hash"])
     if rows.empty:
         return None
     return LanguageModel(np.stack([np.frombuffer(x, np.float32) for x in rows["features"]]), rows["lang"].to_numpy(str))

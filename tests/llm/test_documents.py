@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.components import connected_components
 from panelkit.llm.copies import DOCUMENT_COPIES_SQL, document_copies_job, mark_copies
-from panelkit.llm.language import fit_languages, held_out, predict_languages
+from panelkit.llm.language import fit_languages, held_out, predict_languages, training_texts
 from panelkit.llm.mixing import mix_sources
 from panelkit.llm.repeats import remove_repeats
 from panelkit.llm.similar import possible_partners, sign, similar_groups
@@ -181,6 +181,18 @@ def test_languages_of_odd_rows(spark, docs, texts, folder):
     assert {r.lang_pred for r in predict_languages(docs, None).collect()} == {"und"}
 
 
+def test_languages_of_many_copies(spark):
+    # Made-up texts: 5 that are repeated 4,000 times each, 5 without letters, and 1,000 different ones.
+    copied = spark.range(20_000).selectExpr("concat('zuvo kwizu ', id % 5, if(id % 2 = 0, ' vuzo', ' VUZO')) as text", "'aa' as lang")
+    blank = spark.range(20_000).selectExpr("cast(id as string) as text", "'aa' as lang")
+    varied = spark.range(1000).selectExpr("concat('temi lar ', id) as text", "'bb' as lang")
+    model = fit_languages(copied.unionAll(blank).unionAll(varied))
+    asked = spark.createDataFrame([(1, "kwizu zuvo vuzo"), (2, "lar temi lar")], "doc_id int, text string")
+    assert {r.doc_id: r.lang_pred for r in predict_languages(asked, model).collect()} == {1: "aa", 2: "bb"}
+    chosen = training_texts(copied.unionAll(blank).unionAll(varied)).collect()
+    assert Counter(r.lang for r in chosen) == {"aa": 5, "bb": 600}
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     for operator in (mark_copies, similar_groups, remove_repeats):
