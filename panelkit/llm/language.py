@@ -1,13 +1,14 @@
 """Language identification in two steps: the language family first, then the language in it.
 
 Texts become frequencies of byte triples.  One linear support vector machine per family tells
-the families apart; inside a family, one per language separates the close relatives.  Training
-uses a bounded sample of labelled texts; every whole text is then judged.
+the families apart; inside a family, one per pair of languages separates the close relatives, and
+the pairs vote.  Training uses a bounded sample of labelled texts; every whole text is then judged.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -57,20 +58,31 @@ def fit_machines(features: np.ndarray, labels: np.ndarray, steps: int = 300, pen
     return names, weights
 
 
+def fit_pairs(features: np.ndarray, labels: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """One machine for each pair of labels, trained on their rows alone.  Returns the labels and
+    a weight column for each pair, in the order of ``combinations``; the first label is positive."""
+    names = sorted(set(labels))
+    columns = [np.zeros((features.shape[1] + 1, 0), np.float32)]
+    for pair in combinations(names, 2):
+        own = np.isin(labels, pair)
+        columns.append(fit_machines(features[own], labels[own])[1][:, :1])
+    return names, np.hstack(columns)
+
+
 class LanguageModel:
-    """Family machines, and for each family the machines of its languages."""
+    """Family machines, and for each family the machines of its pairs of languages."""
 
     def __init__(self, features: np.ndarray, languages: np.ndarray):
         families = np.array([FAMILY_OF.get(language, language) for language in languages])
         self.families = fit_machines(features, families)
-        self.languages = {family: fit_machines(features[families == family], languages[families == family]) for family in sorted(set(families))}
+        self.languages = {family: fit_pairs(features[families == family], languages[families == family]) for family in sorted(set(families))}
 
     def predict(self, text: str | None) -> tuple[str, float]:
         if not text or not LETTER.search(text):
             return UNKNOWN, 0.0
         row = np.append(text_features(text), np.float32(1))
         family, sure = choose(*self.families, row)
-        language, surer = choose(*self.languages[family], row)
+        language, surer = vote(*self.languages[family], row)
         return language, sure * surer
 
 
@@ -83,6 +95,17 @@ def choose(names: list[str], weights: np.ndarray, row: np.ndarray) -> tuple[str,
     return names[int(margins.argmax())], float(shares.max() / shares.sum())
 
 
+def vote(names: list[str], weights: np.ndarray, row: np.ndarray) -> tuple[str, float]:
+    """The label that wins most of its pairs, on a tie the one with the larger sum of margins,
+    and its share (softmax of the margins) in the pair where that is smallest."""
+    margins = np.zeros((len(names), len(names)))
+    margins[np.triu_indices(len(names), 1)] = 8.0 * (row @ weights)
+    margins -= margins.T
+    best = max(range(len(names)), key=lambda k: ((margins[k] > 0).sum(), margins[k].sum()))
+    rivals = np.delete(margins[best], best)
+    return names[best], float(1 / (1 + np.exp(-rivals.min()))) if len(rivals) else 1.0
+
+
 def training_texts(labelled: DataFrame, text: str = "text", language: str = "lang", rows_per_language: int = 600) -> DataFrame:
     """(lang, hash, text) of ``rows_per_language`` different texts of each language, those with
     the smallest hashes, or of all if there are fewer.

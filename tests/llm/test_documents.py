@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.components import connected_components
 from panelkit.llm.copies import DOCUMENT_COPIES_SQL, document_copies_job, mark_copies
-from panelkit.llm.language import fit_languages, held_out, predict_languages, training_texts
+from panelkit.llm.language import LanguageModel, fit_languages, held_out, predict_languages, text_features, training_texts
 from panelkit.llm.mixing import mix_sources
 from panelkit.llm.repeats import remove_repeats
 from panelkit.llm.similar import possible_partners, sign, similar_groups
@@ -193,6 +193,24 @@ def test_languages_of_many_copies(spark):
     assert Counter(r.lang for r in chosen) == {"aa": 5, "bb": 600}
 
 
+def test_relatives_are_told_apart_in_pairs():
+    # Made-up words that three languages of a family use more or less often.
+    random = np.random.default_rng(5)
+    words, names = np.array([f"{a}{b}{c}" for a in "bdkl" for b in "aeo" for c in "nrst"]), ("de", "en", "nl")
+    habits = random.dirichlet(np.full(len(words), 0.7), 3)
+    texts = [(name, " ".join(random.choice(words, 12, p=habit))) for name, habit in zip(names, habits) for _ in range(40)]
+    mixed = [" ".join(random.choice(words, 12, p=random.dirichlet(np.ones(3)) @ habits)) for _ in range(300)]
+
+    def model(*chosen):
+        own = [(text_features(text), name) for name, text in texts if name in chosen]
+        return LanguageModel(np.stack([x for x, _ in own]), np.array([name for _, name in own]))
+
+    whole, pairs = model(*names), [model(*pair) for pair in (names[:2], names[1:], names[::2])]
+    for text in mixed:
+        name, wins = Counter(pair.predict(text)[0] for pair in pairs).most_common(1)[0]
+        assert wins < 2 or whole.predict(text)[0] == name
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     for operator in (mark_copies, similar_groups, remove_repeats):
