@@ -4,7 +4,9 @@ The rates at which documents enter the mix are those closest (in relative entrop
 weights) to taking every document once, among all that give each source its target of words.
 They are exponentials of the dual variables of the word constraints.  The sources do not
 overlap, so the dual's Hessian is diagonal and every source takes its own Newton steps, all in
-one column expression over the table of sources.  Rates are then rounded to whole copies.
+one column expression over the table of sources.  Rates are then rounded to whole copies: one
+pass over the sizes that occur in a source settles how many documents of each size get a copy
+more, so what rounding leaves over is carried through the whole source.
 """
 
 from __future__ import annotations
@@ -56,19 +58,20 @@ def newton_rate(size: Column, target: Column, steps: int = 64) -> Column:
 
 
 def round_copies(table: pa.Table) -> pa.Table:
-    """Whole copies for the documents of a lane.  The words that rounding adds or leaves out
-    are carried on from the longest document to the shortest, so almost none remain."""
-    table = table.sort_by([("size", "descending"), ("order", "ascending")])
-    taken, carried = np.zeros(table.num_rows, np.int64), 0.0
-    for at, (size, rate) in enumerate(zip(table["size"].to_pylist(), table["rate"].to_pylist())):
+    """Whole copies for the documents of a source, given how many there are (``n``) of each size
+    and lane: all get ``least`` copies, and ``more`` of them one more.  The words that rounding
+    adds or leaves out are carried on from the longest size to the shortest."""
+    table = table.sort_by([("size", "descending"), ("lane", "ascending")])
+    least, more, carried = np.zeros(table.num_rows, np.int64), np.zeros(table.num_rows, np.int64), 0.0
+    for at, (size, n, rate) in enumerate(zip(*(table[name].to_pylist() for name in ("size", "n", "rate")))):
         if not size:
             continue
-        low = int(np.floor(rate + 1e-9))
-        high = int(np.ceil(rate - 1e-9))
-        carried += rate * size
-        taken[at] = size * min(high, max(low, round(carried / size)))
-        carried -= taken[at]
-    return table.append_column("taken", pa.array(taken)).drop_columns(["lane", "order", "rate"])
+        low, high = int(np.floor(rate + 1e-9)), int(np.ceil(rate - 1e-9))
+        carried += rate * size * n
+        copies = min(high * n, max(low * n, round(carried / size)))
+        carried -= copies * size
+        least[at], more[at] = low, copies - low * n
+    return table.drop_columns(["n", "rate"]).append_column("least", pa.array(least)).append_column("more", pa.array(more))
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
@@ -80,17 +83,25 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"))
     rows = reliable_checkpoint(rows)
-    sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
+    sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sources, weights, share, most)
-    targets = targets.withColumn("rate", newton_rate(F.col("source_size"), F.col("target")))
-    lanes = sources.select(F.col("source").alias("own"), F.ceil(F.col("n") / LANE_ROWS).alias("lanes"))
-    targets = reliable_checkpoint(targets.join(lanes, F.col("source").eqNullSafe(F.col("own"))).drop("own"))
-    rated = rows.join(targets.withColumnRenamed("source", "own"), F.col("source").eqNullSafe(F.col("own"))).drop("own")
+    targets = reliable_checkpoint(targets.withColumn("rate", newton_rate(F.col("source_size"), F.col("target"))))
+    # Sizes that very many documents of a source have are dealt into lanes.
+    crowds = rows.groupBy("source", "size").count().where(F.col("count") > LANE_ROWS)
+    crowds = crowds.select(F.col("source").alias("own"), F.col("size").alias("own_size"), F.ceil(F.col("count") / LANE_ROWS).alias("lanes"))
+    dealt = rows.join(F.broadcast(crowds), F.col("source").eqNullSafe(F.col("own")) & (F.col("size") == F.col("own_size")), "left")
     order = F.xxhash64("doc_id", "size")
-    rated = rated.withColumn("order", order).withColumn("lane", F.pmod("order", "lanes")).drop("lanes")
+    dealt = dealt.select("doc_id", "source", "size", order.alias("order"), F.coalesce(F.pmod(order, "lanes"), F.lit(0)).alias("lane"))
+    cells = dealt.groupBy("source", "size", "lane").agg(F.count("*").alias("n"))
+    rated = cells.join(targets.withColumnRenamed("source", "own"), F.col("source").eqNullSafe(F.col("own"))).drop("own")
     kinds = {field.name: field.dataType.simpleString() for field in rated.schema}
-    schema = ", ".join(f"{name} {kinds[name]}" for name in ("doc_id", "source", "size", "source_size", "target")) + ", taken bigint"
-    return rated.groupBy("source", "lane").applyInArrow(round_copies, schema)
+    schema = ", ".join(f"{name} {kinds[name]}" for name in rated.columns if name not in ("n", "rate")) + ", least bigint, more bigint"
+    rounded = rated.groupBy("source").applyInArrow(round_copies, schema)
+    rounded = rounded.withColumnsRenamed({"source": "own", "size": "own_size", "lane": "own_lane"})
+    place = F.row_number().over(Window.partitionBy("source", "size", "lane").orderBy("order"))
+    same = F.col("source").eqNullSafe(F.col("own")) & (F.col("size") == F.col("own_size")) & (F.col("lane") == F.col("own_lane"))
+    taken = F.col("size") * (F.col("least") + (F.col("place") <= F.col("more")).cast("int"))
+    return dealt.withColumn("place", place).join(rounded, same).select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"))
 
 
 def document_mix_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -157,6 +157,16 @@ def test_mix_reaches_targets(spark, odd):
     assert sorted(rows, key=str) == sorted(mix_sources(table.repartition(5)).collect(), key=str)
 
 
+@pytest.mark.parametrize("share", [0.4, 0.6])
+def test_mix_makes_up_for_a_long_document(spark, share):
+    # 12,000 made-up documents of 1 to 20 words and one that is longer than half of them together.
+    rows = spark.range(12_001).selectExpr("id as doc_id", "repeat('w ', if(id = 12000, 80000, 1 + id % 20)) as text", "'a' as source")
+    found = mix_sources(rows, share=share).agg(F.sum("taken"), F.first("target"), F.count("*")).first()
+    assert found[0] == pytest.approx(found[1], abs=20) and found[2] == 12_001
+    crowd = mix_sources(rows.withColumn("text", F.lit("w w")), share=share).agg(F.sum("taken"), F.first("target")).first()
+    assert crowd[0] == pytest.approx(crowd[1], abs=2)
+
+
 def test_mix_of_odd_rows(docs, texts):
     rows = mix_sources(docs).collect()
     assert {r.doc_id: r["size"] for r in rows} == {k: len(WORD.findall(t or "")) for k, t in texts.items()}
