@@ -2,7 +2,8 @@
 
 Each stage takes the documents its predecessor kept and returns them with the same columns;
 the last returns the packed sequences.  Between stages the documents are written and read
-again, so a lost executor costs one stage at most.
+again, so a lost executor costs one stage at most.  Documents without an id take part like
+the others; among copies, one with an id below 2**62 stays before them.
 """
 
 from __future__ import annotations
@@ -20,35 +21,45 @@ from panelkit.session import reliable_checkpoint
 from panelkit.sources import Tables
 
 
+def with_row_id(docs: DataFrame) -> DataFrame:
+    """Add ``row_id``: the document's id, or without one a number from 2**62 up made from its text."""
+    made = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    return docs.withColumn("row_id", F.coalesce("doc_id", made))
+
+
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no language: without text or without a letter in it.  Where no
     document is labelled, languages can't be told apart and every text with a letter stays."""
     model = fit_languages(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = predict_languages(docs, model).where(F.col("lang_pred") != UNKNOWN)
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    rows = with_row_id(docs)
+    found = predict_languages(rows, model, doc_id="row_id").where(F.col("lang_pred") != UNKNOWN)
+    return rows.join(found.select(F.col("doc_id").alias("row_id")).distinct(), "row_id", "left_semi").select(docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of equal texts."""
-    kept = mark_copies(docs).where("kept").select("doc_id", "text_sha256")
+    kept = mark_copies(docs).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_sha256"))
     marked = docs.withColumn("text_sha256", F.sha2(fold_case(F.col("text")), 256))
-    once = marked.join(kept, ["doc_id", "text_sha256"], "left_semi").dropDuplicates(["doc_id", "text_sha256"])
+    same = marked["doc_id"].eqNullSafe(kept["kept_id"]) & (marked["text_sha256"] == kept["kept_sha256"])
+    once = marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_sha256"])
     return once.select(docs.columns)
 
 
 def keep_one_version(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    kept = similar_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    rows = with_row_id(docs)
+    kept = similar_groups(rows, doc_id="row_id").where("doc_id = component_id").select(F.col("doc_id").alias("row_id")).distinct()
+    return rows.join(kept, "row_id", "left_semi").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat and leave out documents so that the sources reach their shares."""
-    taken = mix_sources(docs).where("taken > 0")
-    copies = taken.groupBy("doc_id").agg(F.max((F.col("taken") / F.col("size")).cast("int")).alias("mix_copies"))
-    repeated = docs.join(copies, "doc_id").withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies"))))
+    rows = with_row_id(docs)
+    taken = mix_sources(rows, doc_id="row_id").where("taken > 0")
+    copies = taken.groupBy(F.col("doc_id").alias("row_id")).agg(F.max((F.col("taken") / F.col("size")).cast("int")).alias("mix_copies"))
+    repeated = rows.join(copies, "row_id").withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies"))))
     return repeated.select(docs.columns)
 
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tests.llm.conftest import passage
 
 
 @pytest.mark.parametrize("language", [None, "en"])
@@ -19,3 +20,21 @@ def test_stages(spark, docs, scratch, language):
     assert {0, 1, 2, 6}.isdisjoint(kept["exact copies"]) and len(set(kept["exact copies"])) == len(kept["exact copies"])
     assert {7, 12, 13, 14}.issubset(kept["near copies"]) and {8, 9, 10}.isdisjoint(kept["near copies"])
     assert set(kept["packing"]) == set(kept["source mix"]) <= set(kept["near copies"])
+
+
+def test_documents_without_id_stay(spark, scratch):
+    # Made-up prose: a copy, a near copy and a text without letters among documents without an id.
+    one, two, three = passage(1, 60), passage(4, 900), passage(3, 90)
+    texts = [(None, one), (None, one.upper()), (None, two), (None, "123 --"), (None, three), (5, two + " end")]
+    rows = spark.createDataFrame([(k, text, "a", "en") for k, text in texts], "doc_id bigint, text string, source string, lang string")
+    kept = {}
+    for k, (name, stage) in enumerate(corpus_pipeline.STAGES):
+        stage(spark, rows, "").write.parquet(f"{scratch}/{k}")
+        rows = spark.read.parquet(f"{scratch}/{k}")
+        kept[name] = rows.collect()
+    found = {name: sorted((r.doc_id or 0, r.text.lower()) for r in kept[name]) for name in kept if name != "packing"}
+    assert found["language identification"] == sorted((k or 0, text.lower()) for k, text in texts if text != "123 --")
+    assert found["exact copies"] == sorted([(0, one), (0, two), (0, three), (5, two + " end")])
+    assert found["near copies"] == sorted([(0, one), (0, three), (5, two + " end")])
+    assert set(found["source mix"]) == set(found["near copies"])
+    assert len(kept["packing"]) == len(kept["source mix"]) and {r.doc_id for r in kept["packing"]} == {None, 5}
