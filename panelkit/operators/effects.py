@@ -6,6 +6,7 @@
 * :func:`event_study` — cohort-size-weighted means of ATT(g, t) by t - g.
 * :func:`twfe` — two-way fixed-effects coefficient by double demeaning of a balanced
   panel, with unit-clustered standard errors.
+* :func:`event_study_bands` — the event study with standard errors and a joint band.
 * :func:`att_bootstrap` — multiplier-bootstrap standard errors and simultaneous bands.
 
 Each unit's series is gathered into one sorted array (bounded by the number of periods),
@@ -133,6 +134,50 @@ def event_study(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def joint_critical_value(correlation: np.ndarray, alpha: float = 0.05, draws: int = 1_000_000, seed: int = 20210101) -> float:
+    """What the largest of the |Z| exceeds with probability ``alpha``, for standard normal Z with this
+    correlation; simulated, with an error of about 0.002 at the default number of draws."""
+    sizes, directions = np.linalg.eigh(correlation)
+    root = (directions * np.sqrt(np.clip(sizes, 0, None))).T
+    random = np.random.default_rng(seed)
+    part = 100_000
+    largest = [np.abs(random.standard_normal((min(part, draws - start), len(root))) @ root).max(axis=1) for start in range(0, draws, part)]
+    return float(np.quantile(np.concatenate(largest), 1 - alpha))
+
+
+def event_study_bands(panel: DataFrame, unit: str, time: str, y: str, cohort: str, alpha: float = 0.05) -> DataFrame:
+    """:func:`event_study` with standard errors and a band that holds for all event times at once.
+
+    A unit's influence on an event time is the mean of its influences on the cells, weighted by their
+    treated counts.  The products of influences, summed over all units, are the covariances of the
+    event times; only those reach the driver.  Without any spread the critical value is null."""
+    panel = reliable_checkpoint(panel.select(unit, time, cohort, y))
+    diffs = reliable_checkpoint(unit_cell_differences(unit_series(panel, unit, time, y, cohort), unit).where(F.col("d").isNotNull()))
+    treated = F.col("tratado")
+    cells = diffs.groupBy("grupo", "tempo").agg(
+        F.avg(F.when(treated, F.col("d"))).alias("m1"), F.avg(F.when(~treated, F.col("d"))).alias("m0"),
+        F.count_if(treated).alias("n1"), F.count_if(~treated).alias("n0")).where("n1 > 0 and n0 > 0")
+    cells = cells.withColumn("evento", (F.col("tempo") - F.col("grupo")).cast("int"))
+    events = cells.groupBy("evento").agg(F.sum("n1").alias("n"), (F.sum((F.col("m1") - F.col("m0")) * F.col("n1")) / F.sum("n1")).alias("att"))
+    weighted = F.broadcast(cells.join(events.select("evento", "n"), "evento"))
+    share = F.when(treated, (F.col("d") - F.col("m1")) / F.col("n1")).otherwise((F.col("m0") - F.col("d")) / F.col("n0")) * F.col("n1") / F.col("n")
+    influence = diffs.join(weighted, ["grupo", "tempo"]).groupBy(unit, "evento").agg(F.sum(share).alias("share"))
+    of_units = influence.groupBy(unit).agg(F.collect_list(F.struct("evento", "share")).alias("all")).select(F.explode("all").alias("a"), "all").select("a", F.explode("all").alias("b"))
+    products = of_units.groupBy(F.col("a.evento").alias("a"), F.col("b.evento").alias("b")).agg(F.sum(F.col("a.share") * F.col("b.share")).alias("s")).collect()
+
+    att = {row.evento: row.att for row in events.collect()}
+    place = {event: k for k, event in enumerate(sorted(att))}
+    covariance = np.zeros((len(att), len(att)))
+    for row in products:
+        covariance[place[row.a], place[row.b]] = row.s
+    se = np.sqrt(np.diag(covariance))
+    spread = se > 1e-12
+    se = np.where(spread, se, 0.0)
+    critical = joint_critical_value(covariance[np.ix_(spread, spread)] / np.outer(se[spread], se[spread]), alpha) if spread.any() else None
+    rows = [(event, att[event], float(se[k]), critical, att[event] - (critical or 0.0) * float(se[k]), att[event] + (critical or 0.0) * float(se[k])) for event, k in place.items()]
+    return panel.sparkSession.createDataFrame(rows, "evento int, att double, se double, critico double, banda_inferior double, banda_superior double")
+
+
 def twfe(panel: DataFrame, unit: str, time: str, y: str, treat: Column, cohort: str, by: Sequence[str] = (),
          tolerance: float = 1e-10) -> DataFrame:
     """Coefficient of ``treat`` in y ~ treat + unit effects + period effects on the units

@@ -5,7 +5,7 @@ matched samples and flags, and effects on the matched units."""
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.operators.matching import (
@@ -62,17 +62,26 @@ def buffered_sample(table: DataFrame, arm: str = ARM, km: float = BUFFER_KM) ->
     return spatial_buffer(table, arm, km)
 
 
-def matching_units(sample: DataFrame, arm: str = ARM) -> DataFrame:
-    """Distinct (id, arm, region, covariates) units of a buffered sample; ``uid`` tells
-    apart rows of one id that carry different covariates."""
-    units = sample.select(
-        "id_municipio", F.col(arm).cast("int").alias("__arm"), "cod_regiao",
+def covariate_columns() -> list[Column]:
+    """The matching covariates of a master-table row, named as in ``X``."""
+    return [
         F.col("idhm_e").cast("double").alias("__x0"), F.col("densidade_tel").cast("double").alias("__x1"),
         F.log1p(F.col("populacao").cast("double")).alias("__x2"),
         F.log1p(F.col("pib_per_capita").cast("double")).alias("__x3"),
         F.col("taxa_homicidio").cast("double").alias("__x4"),
-    ).where(F.col("__arm").isin(0, 1)).distinct()
-    return units.withColumn("uid", F.concat_ws("|", "id_municipio", *[F.col(c).cast("string") for c in X]))
+    ]
+
+
+def unit_name(covariates: list[Column]) -> Column:
+    return F.concat_ws("|", "id_municipio", *[c.cast("string") for c in covariates])
+
+
+def matching_units(sample: DataFrame, arm: str = ARM) -> DataFrame:
+    """Distinct (id, arm, region, covariates) units of a buffered sample; ``uid`` tells
+    apart rows of one id that carry different covariates."""
+    units = sample.select("id_municipio", F.col(arm).cast("int").alias("__arm"), "cod_regiao", *covariate_columns())
+    units = units.where(F.col("__arm").isin(0, 1)).distinct()
+    return units.withColumn("uid", unit_name([F.col(c) for c in X]))
 
 
 def _empty_pairs(spark: SparkSession) -> DataFrame:
@@ -91,18 +100,19 @@ def whitened_units(units: DataFrame, cols: list[str] = X) -> DataFrame | None:
 
 def greedy_match(units: DataFrame, caliper_sd: float | None = None, score: DataFrame | None = None,
                  score_caliper_sd: float | None = None, max_distance: float | None = None, k: int = 48,
-                 cols: list[str] = X) -> DataFrame:
+                 cols: list[str] = X, with_units: bool = False) -> DataFrame:
     """Greedy 1:1 regional matching without replacement on Mahalanobis distance.
 
     Treated units choose in ascending order of id and covariates, each taking the nearest
     untaken control of its region (ties by smallest control id).  ``caliper_sd`` allows only
     pairs within that many sample standard deviations on every covariate; ``score`` (uid, score)
     with ``score_caliper_sd`` only pairs within that many deviations of the score;
-    ``max_distance`` only pairs at most that far apart."""
+    ``max_distance`` only pairs at most that far apart.  ``with_units`` adds the ``uid`` of both units."""
     base = whitened_units(units, cols)
+    columns = [*PAIR_COLUMNS, "uid_tratado", "uid_controle"] if with_units else PAIR_COLUMNS
     if base is None:
-        return _empty_pairs(units.sparkSession)
-    return _match_whitened(base, caliper_sd, score, score_caliper_sd, max_distance, k, cols).select(*PAIR_COLUMNS)
+        return _empty_pairs(units.sparkSession).withColumns({"uid_tratado": F.lit(""), "uid_controle": F.lit("")}).select(*columns)
+    return _match_whitened(base, caliper_sd, score, score_caliper_sd, max_distance, k, cols).select(*columns)
 
 
 def _match_whitened(base: DataFrame, caliper_sd: float | None = None, score: DataFrame | None = None,
@@ -275,12 +285,14 @@ def propensity_scores(units: DataFrame) -> DataFrame:
 
 def matched_sample(sample: DataFrame, pairs: DataFrame, arm: str = ARM) -> DataFrame:
     """Buffered-sample rows of the matched units of both arms with their pair number and
-    unit weights."""
-    members = pairs.select(F.col("id_tratado").alias("id_municipio"), F.lit(1).alias("__a"), "par").unionByName(
-        pairs.select(F.col("id_controle").alias("id_municipio"), F.lit(0).alias("__a"), "par"))
-    joined = sample.join(members, (sample["id_municipio"] == members["id_municipio"]) & (sample[arm] == members["__a"]))
-    return joined.select(*[sample[c] for c in sample.columns], F.col("par").cast("int").alias("subclass"),
-                         F.lit(1.0).alias("weights"))
+    unit weights.
+
+    ``pairs`` names both units by ``uid``, so each row of a municipality with several
+    units gets the pair of its own one."""
+    members = pairs.select(F.col("uid_tratado").alias("__uid"), F.lit(1).alias("__a"), F.col("par").cast("int").alias("subclass")).unionByName(
+        pairs.select(F.col("uid_controle").alias("__uid"), F.lit(0).alias("__a"), F.col("par").cast("int").alias("subclass")))
+    rows = sample.withColumns({"__uid": unit_name(covariate_columns()), "__a": F.col(arm).cast("int")})
+    return rows.join(members, ["__uid", "__a"]).select(*sample.columns, "subclass", F.lit(1.0).alias("weights"))
 
 
 def matched_flags(table: DataFrame, pairs: DataFrame, flag: str = "keep_match_quintil") -> DataFrame:
@@ -343,7 +355,7 @@ def propensity_caliper_match_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def matched_sample_job(spark: SparkSession, folder: str) -> DataFrame:
     sample = _buffered(spark, folder)
-    return matched_sample(sample, greedy_match(matching_units(sample)))
+    return matched_sample(sample, greedy_match(matching_units(sample), with_units=True))
 
 
 def matched_flags_greedy_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,15 +55,26 @@ def payment_rows(envelope: DataFrame) -> DataFrame:
     return latest_landings(envelope).select(F.inline("value")).select(*[n for n, _ in PAYMENT_FIELDS])
 
 
+def parse_responses(responses: DataFrame) -> DataFrame:
+    """Add ``value``, the records of each raw response text (``corpo``).
+
+    It is null for a null text, for one that isn't a single JSON document and for an object without
+    a ``value`` array.  Whole numbers may be written with a fraction of zero."""
+    whole = (T.IntegerType(), T.LongType())
+    loose = T.StructType([T.StructField(n, T.DecimalType(38, 6) if t in whole else t) for n, t in PAYMENT_FIELDS])
+    # The text is read inside another object, whose last field is only reached if nothing follows the document.
+    outer = T.StructType([T.StructField("body", T.StructType([T.StructField("value", T.ArrayType(loose))])), T.StructField("whole", T.BooleanType())])
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = responses.withColumn("value", F.from_json(F.concat(F.lit('{"body":'), "corpo", F.lit(',"whole":true}')), outer, strict))
+    return parsed.withColumn("value", F.when(F.col("value.whole"), F.col("value.body.value").cast(T.ArrayType(PAYMENT_ELEMENT))))
+
+
 def payment_rows_from_json(responses: DataFrame) -> DataFrame:
     """One row per record of each month's latest landing, from raw response texts (``corpo``).
 
-    A null text, one that is not JSON and an object without a ``value`` array give no rows;
-    fields that a record lacks are null and fields it has besides are ignored."""
-    envelope = T.StructType([T.StructField("value", T.ArrayType(PAYMENT_ELEMENT), True)])
-    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    parsed = latest_landings(responses, "corpo").select(F.from_json("corpo", envelope, strict).alias("r"))
-    return parsed.select(F.inline("r.value"))
+    Texts without records (see :func:`parse_responses`) give no rows; fields that a record lacks are
+    null and fields it has besides are ignored."""
+    return parse_responses(latest_landings(responses, "corpo")).select(F.inline("value"))
 
 
 def payment_month_gaps(rows: DataFrame, first: int = LAUNCH_MONTH, last: int = LAST_MONTH) -> DataFrame:

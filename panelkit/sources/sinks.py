@@ -32,6 +32,19 @@ def write_table(df: DataFrame, path: str, skip_empty: bool = False, partition_by
     return written.get["rows"]
 
 
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Write ``df`` to the partitioned table at ``path``: partitions that ``df`` has rows for are
+    replaced as a whole, the files of all others stay as they are.
+
+    ``df`` must not read from the partitions it replaces; write it elsewhere first."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    fs, where, _ = _hadoop_fs(spark, path)
+    return fs.exists(where)
+
+
 _COMMIT = "_COMMIT-"
 
 

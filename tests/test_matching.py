@@ -203,3 +203,21 @@ def test_balance_has_all_rows_and_matched_arms_of_equal_size(spark, data_root):
         free = matching.greedy_match(units).count()
         assert {r.n_tratados for r in rows if r.amostra == "sem caliper"} == {free}
     assert len(matching.match_balance(units.where(F.lit(False))).collect()) == 25
+
+
+def test_each_row_of_the_matched_sample_has_its_own_pair(spark):
+    # Municipality A has two units, which differ in phone density, and one of its rows is repeated.
+    rows = [("A", 1, 10.0), ("A", 1, 10.0), ("A", 1, 20.0), ("B", 0, 11.0), ("C", 0, 21.0), ("D", 0, 90.0)]
+    sample = spark.createDataFrame([(i, arm, "1", 0.5, tel, 100, 1.0, 2.0) for i, arm, tel in rows],
+                                   "id_municipio string, treat_quintil int, cod_regiao string, idhm_e double, densidade_tel double, populacao long, pib_per_capita double, taxa_homicidio double")
+    pairs = matching.greedy_match(matching.matching_units(sample), with_units=True)
+    got = matching.matched_sample(sample, pairs)
+    assert got.columns == [*sample.columns, "subclass", "weights"]
+    assert sorted((r.id_municipio, r.densidade_tel, r.subclass) for r in got.collect()) == [("A", 10.0, 1), ("A", 10.0, 1), ("A", 20.0, 2), ("B", 11.0, 1), ("C", 21.0, 2)]
+
+
+def test_matched_sample_of_a_folder(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    got = matching.matched_sample_job(spark, folder).select("id_municipio", "treat_quintil", "subclass").distinct().collect()
+    pairs = {r.par: (r.id_tratado, r.id_controle) for r in matching.greedy_match_pairs_job(spark, folder).collect()}
+    assert pairs and {(r.subclass, r.treat_quintil): r.id_municipio for r in got} == {(par, arm): ids[1 - arm] for par, ids in pairs.items() for arm in (0, 1)}
