@@ -16,7 +16,7 @@ The lists come from an exact k-nearest-neighbour search in whitened covariate sp
 cells of growing side.  A list that runs out is replaced by a longer one, from which controls
 held by units of higher priority are left out, so truncation never changes a match.
 Caliper matching restricts candidates to boxes around each point; the grid is then aligned
-with the box, every allowed pair is found in one join, and the lists are complete.
+with the box.
 """
 
 from __future__ import annotations
@@ -179,12 +179,13 @@ def nearest_controls(points: DataFrame, controls: DataFrame, dim: int, k: int, s
 
 
 def box_lists(treated: DataFrame, controls: DataFrame, dim: int, box_cols: Sequence[str], widths: Sequence[float],
-              stratum: str = "__s") -> DataFrame:
-    """Every control of the stratum inside the caliper box |x_t - x_c| <= width on every
+              k: int, stratum: str = "__s") -> DataFrame:
+    """The ``k`` nearest controls of the stratum inside the caliper box |x_t - x_c| <= width on every
     box column (a zero width allows only equal values), ranked by (distance, control id).
 
     Cells of side ``width`` per box column make every allowed control fall within one cell
-    on each axis, so one equi-join on the cell finds them all; lists are complete."""
+    on each axis, so one equi-join on the cell finds them.  Tasks drop all but the nearest before
+    anything is shuffled or kept; ``exhaustive`` says that a list holds every allowed control."""
     zc = [f"__z{i}" for i in range(dim)]
     cell = F.array(*[
         (F.floor(F.col(c) / F.lit(wd)) if wd > 0 else F.col(c)).cast("double") for c, wd in zip(box_cols, widths)])
@@ -201,8 +202,10 @@ def box_lists(treated: DataFrame, controls: DataFrame, dim: int, box_cols: Seque
         inside = cond if inside is None else inside & cond
     cand = tq.join(cq, [stratum, "__cell"]).where(inside).select("tid", "cid", _distance(dim).alias("dist"))
     w = Window.partitionBy("tid").orderBy("dist", "cid")
-    return cand.withColumn("j", F.row_number().over(w).cast("int")).withColumn("exhaustive", F.lit(True)).select(
-        "tid", "j", "cid", "dist", "exhaustive")
+    # One more than wanted tells whether the list goes on.
+    near = cand.withColumn("j", F.row_number().over(w).cast("int")).where(F.col("j") <= k + 1)
+    near = near.withColumn("exhaustive", F.max("j").over(Window.partitionBy("tid")) <= k)
+    return near.where(F.col("j") <= k).select("tid", "j", "cid", "dist", "exhaustive")
 
 
 # ---- deferred acceptance -----------------------------------------------------------------

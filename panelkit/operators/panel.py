@@ -36,23 +36,30 @@ def grid(units: DataFrame, axes: Mapping[str, Column | Sequence]) -> DataFrame:
     return out
 
 
-def balance(grid_df: DataFrame, data: DataFrame, keys: Sequence[str], fill: Mapping[str, object]) -> DataFrame:
+def balance(grid_df: DataFrame, data: DataFrame, keys: Sequence[str], fill: Mapping[str, object], fill_nulls: bool = False) -> DataFrame:
     """Align ``data`` to ``grid_df``: rows outside the grid are dropped, and cells with no
-    row get the ``fill`` values.  Existing nulls in ``data`` stay null: a presence marker
-    decides which cells were added."""
+    row get the ``fill`` values.
+
+    Keys are compared null-safe.  Existing nulls in ``data`` stay null unless ``fill_nulls`` is set.  ``data``
+    must hold one row per cell; a repeated cell stops the job with an error that names it."""
     keys = list(keys)
-    marked = data.withColumn("__present", F.lit(True))
-    joined = grid_df.join(marked, keys, "left")
-    added = F.col("__present").isNull()
-    cols = []
-    for c in joined.columns:
-        if c == "__present":
-            continue
+    values = [c for c in data.columns if c not in keys]
+    # Rows of a cell come together in one group, so counting them costs no further shuffle.
+    cells = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"), F.first(F.struct(*values) if values else F.lit(True)).alias("__values"))
+    text = F.concat(F.lit("repeated cell: "), F.to_json(F.struct(*keys)))
+    cells = cells.withColumn("__present", F.when(F.col("__rows") > 1, F.raise_error(text).cast("boolean")).otherwise(F.lit(True)))
+    renamed = cells.select(*[F.col(k).alias(f"__key_{k}") for k in keys], "__present", "__values")
+    same = [F.col(k).eqNullSafe(F.col(f"__key_{k}")) for k in keys]
+    joined = grid_df.join(renamed, same, "left")
+    added = ~F.coalesce("__present", F.lit(False))
+    out = []
+    for c in values:
+        value = F.col("__values").getField(c)
         if c in fill:
-            cols.append(F.when(added, F.lit(fill[c])).otherwise(F.col(c)).cast(joined.schema[c].dataType).alias(c))
-        else:
-            cols.append(F.col(c))
-    return joined.select(*cols)
+            default = F.lit(fill[c]).cast(data.schema[c].dataType)
+            value = F.coalesce(value, default) if fill_nulls else F.when(added, default).otherwise(value)
+        out.append(value.alias(c))
+    return joined.select(*grid_df.columns, *out)
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order: str, value: Column, name: str) -> DataFrame:

@@ -136,21 +136,23 @@ def _match_whitened(base: DataFrame, caliper_sd: float | None = None, score: Dat
     treated = reliable_checkpoint(treated.join(twins, ["__s", *cols]))
     points = treated.where(F.col("tid") == F.col("point"))
 
-    extend = None
     if boxed:
         box = cols if caliper_sd is not None else ["__score"]
         spread = base.agg(*[F.stddev_samp(c).alias(c) for c in box]).first()
         widths = [(caliper_sd if caliper_sd is not None else score_caliper_sd) * (spread[c] or 0.0) for c in box]
-        prefs = box_lists(points, controls, dim, box, widths)
-    else:
-        sizes = {"k": k}
-        prefs = nearest_controls(points, controls, dim, k, max_distance=max_distance)
-
-        def extend(spent: DataFrame, taken: DataFrame) -> DataFrame:
-            sizes["k"] *= 4
-            left = controls.join(taken, "cid", "left_anti")
-            more = nearest_controls(points.join(spent, "point", "left_semi"), left, dim, sizes["k"], max_distance=max_distance)
-            return more.withColumnRenamed("tid", "point")
+
+    def nearest(askers: DataFrame, open_controls: DataFrame, size: int) -> DataFrame:
+        if boxed:
+            return box_lists(askers, open_controls, dim, box, widths, size)
+        return nearest_controls(askers, open_controls, dim, size, max_distance=max_distance)
+
+    sizes = {"k": k}
+    prefs = nearest(points, controls, k)
+
+    def extend(spent: DataFrame, taken: DataFrame) -> DataFrame:
+        sizes["k"] *= 4
+        more = nearest(points.join(spent, "point", "left_semi"), controls.join(taken, "cid", "left_anti"), sizes["k"])
+        return more.withColumnRenamed("tid", "point")
 
     matches = deferred_acceptance(prefs.withColumnRenamed("tid", "point"), treated.select("tid", "point"), extend)
     chosen = treated.select("tid", F.col("uid").alias("uid_tratado"), F.col("id_municipio").alias("id_tratado"), F.col("__s").alias("cod_regiao"), *cols)

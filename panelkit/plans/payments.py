@@ -117,6 +117,12 @@ def population_snapshot(populacao: DataFrame, year: int = TREATMENT_YEAR_POPULAT
     )
 
 
+def relative_intensity(rows: DataFrame, populacao: DataFrame) -> DataFrame:
+    """The payment cross-section with its intensity per head of 2020 population (capped at 1)."""
+    joined = payment_cross_section(rows).join(population_snapshot(populacao), "id_municipio", "inner")
+    return joined.withColumn("intensidade_relativa", capped_ratio("intensidade_pix_bruta", "populacao"))
+
+
 def adoption_arms(rows: DataFrame, populacao: DataFrame, checkpoint: bool = True) -> DataFrame:
     """Intensity per head of 2020 population (capped at 1) and tercile, quartile and
     quintile arms from the extreme bins of an exact global rank.
@@ -124,11 +130,7 @@ def adoption_arms(rows: DataFrame, populacao: DataFrame, checkpoint: bool = True
     Ties in intensity go by unit code, then by the first month of the row's name.  The
     per-unit cross-section is checkpointed before ranking, because the rank reads it
     several times (count, split sample, final pass)."""
-    cs = payment_cross_section(rows)
-    pop = population_snapshot(populacao)
-    joined = cs.join(pop, "id_municipio", "inner").withColumn(
-        "intensidade_relativa", capped_ratio("intensidade_pix_bruta", "populacao")
-    )
+    joined = relative_intensity(rows, populacao)
     if checkpoint:
         joined = reliable_checkpoint(joined)
     valued = joined.where(F.col("intensidade_relativa").isNotNull()).withColumns({
@@ -160,19 +162,15 @@ def adoption_summary(arms: DataFrame) -> DataFrame:
     )
 
 
-def adoption_cutpoints_approx(arms: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate k-quantile cut points of relative intensity for k = 3, 4, 5 from one
-    mergeable sketch aggregate (no sort of the data)."""
-    pairs = [(k, j) for k in (3, 4, 5) for j in range(1, k)]
-    probs = F.array(*[F.lit(j / k) for k, j in pairs])
-    q = arms.where(F.col("intensidade_relativa").isNotNull()).agg(
-        F.percentile_approx("intensidade_relativa", probs, accuracy).alias("q")
-    )
-    keys = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(j).alias("j"), F.lit(i).alias("i")) for i, (k, j) in enumerate(pairs)])
-    return q.where(F.col("q").isNotNull()).select(F.explode(keys).alias("p"), "q").select(
-        F.col("p.k").cast("int").alias("k"), F.col("p.j").cast("int").alias("j"),
-        F.element_at("q", F.col("p.i") + 1).alias("corte"),
-    )
+def adoption_cutpoints_approx(intensities: DataFrame, column: str = "intensidade_relativa", size: int = 1000) -> DataFrame:
+    """Approximate k-quantile cut points of relative intensity for k = 3, 4, 5.
+
+    Each task keeps a sketch of at most about ``size`` values a level and the sketches are merged, so nothing
+    is sorted or ranked.  Ranks are right to within 1% at the default size; no rows without a value."""
+    sketch = intensities.where(F.col(column).isNotNull()).agg(F.count("*").alias("n"), F.kll_sketch_agg_double(column, size).alias("sketch"))
+    cuts = [F.struct(F.lit(k).alias("k"), F.lit(j).alias("j"), F.kll_sketch_get_quantile_double("sketch", F.lit(j / k)).alias("corte"))
+            for k in (3, 4, 5) for j in range(1, k)]
+    return sketch.where("n > 0").select(F.inline(F.array(*cuts)))
 
 
 def annual_payments(rows: DataFrame) -> DataFrame:
@@ -244,7 +242,7 @@ def adoption_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def adoption_cutpoints_approx_job(spark: SparkSession, folder: str) -> DataFrame:
-    return adoption_cutpoints_approx(adoption_arms_job(spark, folder))
+    return adoption_cutpoints_approx(relative_intensity(payment_rows_job(spark, folder), Tables(spark, folder).populacao))
 
 
 def annual_payments_job(spark: SparkSession, folder: str) -> DataFrame:

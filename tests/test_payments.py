@@ -68,3 +68,11 @@ def test_first_six_rows_mean(spark):
     )
     out = payments.early_payment_intensity(rows).collect()
     assert len(out) == 1 and out[0]["intensidade_pix_bruta"] == 30.0 and out[0]["id_municipio"] == "1100015"
+
+
+def test_approximate_cut_points_lie_near_exact_ranks(spark):
+    values = [((k * 7919) % 20011) / 20011 for k in range(20011)]
+    found = payments.adoption_cutpoints_approx(spark.createDataFrame([(v,) for v in values] + [(None,)], "intensidade_relativa double"))
+    assert {(r.k, r.j) for r in found.collect()} == {(k, j) for k in (3, 4, 5) for j in range(1, k)}
+    assert all(abs(r.corte - r.j / r.k) < 0.01 for r in found.collect())
+    assert payments.adoption_cutpoints_approx(spark.createDataFrame([(None,)], "intensidade_relativa double")).isEmpty()
