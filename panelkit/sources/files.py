@@ -70,17 +70,18 @@ def read_shards(
 
 
 def split_lines(lines: DataFrame, column: str, layout: Mapping[int, str], width: int, sep: str = ";",
-                encoding: str = LATIN1) -> DataFrame:
+                encoding: str = LATIN1, keep: Sequence[str] = ()) -> DataFrame:
     """Split lines of a delimited text layout, held as bytes in ``column``, and keep the fields
     in ``layout``.
 
     Quotes escape by doubling and a backslash is an ordinary character.  Fields that are empty
-    or missing from a line cut short are null; every line gives one row.
+    or missing from a line cut short are null; every line gives one row.  The columns ``keep`` of
+    ``lines`` stay in front.
     """
     schema = ", ".join(f"_c{i} string" for i in range(width))
     options = {"sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-    fields = lines.select(F.from_csv(F.decode(column, encoding), schema, options).alias("f"))
-    return fields.select(*[F.nullif(F.col(f"f._c{i}"), F.lit("")).alias(name) for i, name in sorted(layout.items())])
+    fields = lines.select(*keep, F.from_csv(F.decode(column, encoding), schema, options).alias("f"))
+    return fields.select(*keep, *[F.nullif(F.col(f"f._c{i}"), F.lit("")).alias(name) for i, name in sorted(layout.items())])
 
 
 def read_csv_with_preamble(
