@@ -31,7 +31,7 @@ SPACE_MARK = "▁"
 # From a space or line break behind a word up to the next such place: no token reaches over these.
 STRETCH = re.compile(r"[ \n]\s*\S*(?:[^\S \n]\s*\S*)*")
 # Texts are aligned together up to this size; a longer one is aligned alone.
-PART_CHARACTERS = 1 << 20
+PART_CHARACTERS = 1 << 18
 
 
 # ---- sparse matrices ---------------------------------------------------------------------
