@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm.components import connected_components
@@ -31,6 +31,9 @@ LEAF = 64
 FAN = 4
 MEETING_ROWS = 2000
 BLOCK_BITS = 1 << 23
+# Bits of the filter that lets only wanted documents pass a scan: 8 MB, whatever their number.
+FILTER_BITS = 1 << 26
+FILTER_PART = 1 << 15
 
 
 def gram_set(codes: np.ndarray) -> np.ndarray:
@@ -83,6 +86,20 @@ def possible_partners(table: pa.Table, percent: int) -> pa.Table:
     return table.select(["key", "member", "component"]).filter(pa.array(found))
 
 
+def filter_place(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)).cast("int")
+
+
+def filter_of(members: DataFrame) -> np.ndarray:
+    """A bit for the hash of each ``member``.  Others may share a bit, but no member lacks its own."""
+    part, bit = F.floor(F.col("place") / FILTER_PART).cast("int"), F.col("place") % FILTER_PART
+    parts = members.select(filter_place("member").alias("place")).groupBy(part.alias("part")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    marks = np.zeros((FILTER_BITS // FILTER_PART, FILTER_PART // 8), np.uint8)
+    for row in parts.collect():
+        marks[row.part] = np.frombuffer(row.bits, np.uint8)
+    return marks.ravel()
+
+
 class Node:
     """Members of a signature tree with equal or adjacent sizes."""
 
@@ -200,11 +217,20 @@ def similar_groups(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", t
                 ["doc_id", "n_shingles", "digest", "keys", "bits"],
             )
 
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = word_codes()
-        for batch in batches:
-            grams = [gram_set(known.of(value.as_py().encode().split())).tobytes() for value in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(grams, pa.binary())], ["member", "grams"])
+    def gram_sets(wanted: DataFrame) -> DataFrame:
+        """(member, grams) of the wanted documents and of a few others, which joins drop.  Texts that
+        aren't wanted end in the scan, so none is shuffled."""
+        marks = docs.sparkSession.sparkContext.broadcast(filter_of(wanted))
+
+        def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            known = word_codes()
+            for batch in batches:
+                places = batch.column(2).to_numpy()
+                batch = batch.filter(pa.array(marks.value[places >> 3] >> (places & 7) & 1 > 0))
+                grams = [gram_set(known.of(value.as_py().encode().split())).tobytes() for value in batch.column(1)]
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(grams, pa.binary())], ["member", "grams"])
+
+        return rows.withColumn("place", filter_place("doc_id")).mapInArrow(collect, "member bigint, grams binary").dropDuplicates(["member"])
 
     sketches = reliable_checkpoint(rows.mapInArrow(sketch, "doc_id bigint, n_shingles bigint, digest binary, keys array<bigint>, bits binary"))
     usable = sketches.where("digest is not null and doc_id is not null")
@@ -228,9 +254,7 @@ def similar_groups(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", t
         signed = deal(places, all_pairs).join(signs, "member").groupBy("key", "low", "high")
         hopeful = signed.applyInArrow(lambda table: possible_partners(table, percent), "key bigint, member bigint, component bigint")
         hopeful = reliable_checkpoint(hopeful.distinct())
-        wanted = hopeful.select(F.col("member").alias("doc_id")).distinct()
-        sets = rows.join(wanted, "doc_id", "left_semi").mapInArrow(collect, "member bigint, grams binary").dropDuplicates(["member"])
-        full = deal(hopeful, all_pairs).join(sets, "member").select("key", "low", "high", "component", "grams")
+        full = deal(hopeful, all_pairs).join(gram_sets(hopeful), "member").select("key", "low", "high", "component", "grams")
         return full.groupBy("key", "low", "high").applyInArrow(lambda table: link_members(table, percent), "a bigint, b bigint")
 
     # Most groups come together where their smallest key agrees, with one row per document.
