@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from panelkit.plans import covariates, jobs, matching, payments, registry, study
+from panelkit.plans import covariates, effects, jobs, matching, payments, registry, study
 from panelkit.session import build_session
 from panelkit.sources import write_table
 
@@ -31,6 +31,7 @@ OUTPUTS = {
     "matching_table": (covariates.matching_table_job, False),
     "matched_flags_greedy": (matching.matched_flags_greedy_job, False),
     "study_panel": (study.study_panel_job, False),
+    "mei_regression_table": (effects.mei_regression_table_job, False),
 }
 
 
