@@ -15,6 +15,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from panelkit.sources import Tables
 
@@ -146,6 +147,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None, doc_id: str
 
     A null text, one without a letter, and every text if there is no model are ``und`` with
     score 0.  The score is the product of the two steps' certainties, from 0 to 1.
+    ``doc_id`` may be of any type, such as a struct of all columns.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
@@ -155,8 +157,8 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None, doc_id: str
             found = [shared.value.predict(value.as_py()) if shared.value else (UNKNOWN, 0.0) for value in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], ["doc_id", "lang_pred", "score"])
 
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double")
+    schema = StructType([rows.schema["doc_id"], StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    return rows.mapInArrow(predict, schema)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelkit.session import reliable_checkpoint
 from panelkit.sources import Tables
 
 PROBE_TERMS = 8
@@ -88,6 +89,7 @@ def top_k_products(vectors: DataFrame, queries: DataFrame, k: int, vec_id: str =
     Components are whole numbers, and scores must stay under 2**53, where doubles are exact.
     Shorter vectors count as padded with zeros.  A row never matches a query of its own id.
     Rows with a null id or vector, or with a null or non-finite component, take no part.
+    Queries that share an id are answered together, with the k best pairs of any of them.
     """
 
     def usable(rows: DataFrame) -> DataFrame:
@@ -96,11 +98,13 @@ def top_k_products(vectors: DataFrame, queries: DataFrame, k: int, vec_id: str =
         return rows.where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & ~odd & (F.size("vector") > 0))
 
     shards = vector_blocks(usable(vectors), shard)
-    wanted = vector_blocks(usable(queries), query_block)
-    numbered = wanted.withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(1 << 30)))
-    lanes = [row.lane for row in numbered.select("lane").distinct().sort("lane").collect()]
+    # Blocks hold whatever rows a task reads, so they are written before they get numbers.
+    wanted = reliable_checkpoint(vector_blocks(usable(queries), query_block).withColumn("block", F.expr("uuid()")))
+    lanes = wanted.count()
+    numbers = wanted.select("block", (F.row_number().over(Window.orderBy("block")) - 1).alias("lane"))
+    numbered = wanted.join(numbers, "block")
     # Each shard meets each block of queries once; this is the whole query set against all rows.
-    met = shards.withColumn("lane", F.explode(F.array(*map(F.lit, lanes)) if lanes else F.array().cast("array<bigint>")))
+    met = shards.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)) if lanes else F.array().cast("array<int>")))
     pairs = met.join(numbered.select("lane", F.struct("ids", "width", "components").alias("q")), "lane")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
