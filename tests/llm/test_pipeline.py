@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from panelkit.session import reliable_checkpoint
 from tests.llm.conftest import passage
 
 
@@ -38,3 +39,19 @@ def test_documents_without_id_stay(spark, scratch):
     assert found["near copies"] == sorted([(0, one), (0, three), (5, two + " end")])
     assert set(found["source mix"]) == set(found["near copies"])
     assert len(kept["packing"]) == len(kept["source mix"]) and {r.doc_id for r in kept["packing"]} == {None, 5}
+
+
+def test_missing_languages_are_named_and_columns_stay(spark):
+    # Made-up texts in two languages; some lack their label, and the columns have names of the kind that stages use.
+    words = {"en": "the house and the river with old trees", "de": "das haus und der fluss mit alten bäumen"}
+    texts = [(k, f"{words[name]} {passage(k, 30)} {words[name]}", name) for k, name in enumerate(["en", "de"] * 20)]
+    rows = [(k, text, "a", name if k > 5 else None, -k, f"s{k}", k + 1, k + 2, f"p{k}") for k, text, name in texts]
+    kinds = "doc_id bigint, text string, source string, lang string, row_id bigint, text_sha256 string, mix_copy int, mix_copies int, lang_pred string"
+    docs = spark.createDataFrame([*rows, (99, "12 --", "a", "en", 0, "", 0, 0, "")], kinds)
+    want = {k: (k, text, "a", name, -k, f"s{k}", k + 1, k + 2, f"p{k}") for k, text, name in texts}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = reliable_checkpoint(stage(spark, docs, ""))
+        found = docs.collect()
+        assert found and all(tuple(row) == want[row.doc_id] for row in found), name
+        if name == "language identification":
+            assert len(found) == len(want)

@@ -38,6 +38,15 @@ def test_fewer_candidates_than_k(spark):
     assert top_k_products(frame.where("false"), frame, 5).count() == top_k_products(frame, frame.where("false"), 5).count() == 0
 
 
+def test_queries_from_a_shuffle_and_with_one_id(spark):
+    vectors = {k: [float(k % 7), float(-k % 5)] for k in range(60)}
+    frame = spark.createDataFrame(list(vectors.items()), "vec_id bigint, vector array<double>")
+    found = top_k_products(frame, frame.repartition(9), 3, shard=8, query_block=4)
+    assert sorted(map(tuple, found.collect())) == best(vectors, vectors, 3)
+    twice = spark.createDataFrame([(100, [1.0, 0.0]), (100, [0.0, 2.0])], frame.schema)
+    assert [r.score for r in top_k_products(frame, twice, 3).sort("rank").collect()] == [8, 8, 8]
+
+
 def test_neighbours_of_a_table(spark, folder):
     table = {r.vec_id: r.embedding for r in Tables(spark, folder).embeddings.collect()}
     vectors = {k: [float(np.floor(256.0 * x)) for x in v] for k, v in table.items()}
