@@ -47,25 +47,36 @@ def _neighbours(df: DataFrame, side: float) -> DataFrame:
     }).drop("__o", "__cx", "__cy", "__cz")
 
 
+def _close_places(left: DataFrame, right: DataFrame, km: float, lon: str, lat: str, radius: float) -> DataFrame:
+    """(llon, llat, rlon, rlat, km) of all distinct locations of both sides closer than ``km``."""
+    lp, rp = (df.select(F.col(lon).alias(f"__{side}lon"), F.col(lat).alias(f"__{side}lat")).distinct()
+              for df, side in ((left, "l"), (right, "r")))
+    lp = _neighbours(with_cartesian(lp, "__llon", "__llat", radius), km).drop("__x", "__y", "__z")
+    rp = _cells(with_cartesian(rp, "__rlon", "__rlat", radius), km, "__").drop("__x", "__y", "__z")
+    rp = rp.withColumnsRenamed({"__cx": "__kx", "__cy": "__ky", "__cz": "__kz"})
+    dist = great_circle_km(F.col("__llon"), F.col("__llat"), F.col("__rlon"), F.col("__rlat"), radius)
+    met = lp.join(rp, ["__kx", "__ky", "__kz"]).withColumn("__km", dist).where(F.col("__km") < F.lit(km))
+    return met.select("__llon", "__llat", "__rlon", "__rlat", "__km")
+
+
 def pairs_within(left: DataFrame, right: DataFrame, km: float, lon: str = "longitude", lat: str = "latitude",
                  how: str = "inner", radius: float = EARTH_RADIUS_KM) -> DataFrame:
     """Pairs of ``left`` and ``right`` rows strictly closer than ``km`` on the sphere.
 
+    Distances are taken between distinct locations, and the rows there joined back as members, so
+    a crowd at one point is compared once.  Rows without coordinates pair with nothing.
+
     Output columns are the left columns prefixed ``l_``, the right ones prefixed ``r_``
     and ``km``.  With ``how='left_semi'`` only left rows with some close right row are
     returned (their own columns, no pairs are materialised)."""
-    lcols, rcols = left.columns, right.columns
-    lx = _neighbours(with_cartesian(left, lon, lat, radius), km)
-    rx = _cells(with_cartesian(right, lon, lat, radius), km, "__")
-    lp = lx.select(*[F.col(c).alias(f"l_{c}") for c in lcols], "__kx", "__ky", "__kz")
-    rp = rx.select(*[F.col(c).alias(f"r_{c}") for c in rcols], F.col("__cx").alias("__kx"),
-                   F.col("__cy").alias("__ky"), F.col("__cz").alias("__kz"))
-    dist = great_circle_km(F.col(f"l_{lon}"), F.col(f"l_{lat}"), F.col(f"r_{lon}"), F.col(f"r_{lat}"), radius)
-    cond = (lp["__kx"] == rp["__kx"]) & (lp["__ky"] == rp["__ky"]) & (lp["__kz"] == rp["__kz"]) & (dist < F.lit(km))
+    places = _close_places(left, right, km, lon, lat, radius)
+    lp = left.select(*[F.col(c).alias(f"l_{c}") for c in left.columns])
+    at_left = (F.col(f"l_{lon}") == F.col("__llon")) & (F.col(f"l_{lat}") == F.col("__llat"))
     if how == "left_semi":
-        return lp.join(rp, cond, "left_semi").select(*[F.col(f"l_{c}").alias(c) for c in lcols]).distinct()
-    joined = lp.join(rp, cond, "inner")
-    return joined.select(*[f"l_{c}" for c in lcols], *[f"r_{c}" for c in rcols], dist.alias("km"))
+        return lp.join(places, at_left, "left_semi").select(*[F.col(f"l_{c}").alias(c) for c in left.columns])
+    rp = right.select(*[F.col(c).alias(f"r_{c}") for c in right.columns])
+    at_right = (F.col(f"r_{lon}") == F.col("__rlon")) & (F.col(f"r_{lat}") == F.col("__rlat"))
+    return lp.join(places, at_left).join(rp, at_right).select(*lp.columns, *rp.columns, F.col("__km").alias("km"))
 
 
 def nearest_within_levels(queries: DataFrame, candidates: DataFrame, query_id: str, cand_id: str,
@@ -121,11 +132,10 @@ def arm_units(table: DataFrame, arm: str) -> DataFrame:
 
 def close_control_ids(table: DataFrame, arm: str, km: float) -> DataFrame:
     """Ids of control units (arm 0) strictly closer than ``km`` to some treated unit (arm 1),
-    regions ignored.  Treated units are reduced to distinct locations first, so a crowd of
-    units imputed at one point costs one comparison per control."""
+    regions ignored."""
     units = arm_units(table, arm)
     controls = units.where(F.col("__arm") == 0).select("id_municipio", "longitude", "latitude")
-    treated = units.where(F.col("__arm") == 1).select("longitude", "latitude").distinct()
+    treated = units.where(F.col("__arm") == 1).select("longitude", "latitude")
     return pairs_within(controls, treated, km, how="left_semi").select("id_municipio").distinct()
 
 
@@ -136,5 +146,3 @@ def spatial_buffer(table: DataFrame, arm: str, km: float = 30.0) -> DataFrame:
     flagged = table.join(close, "id_municipio", "left")
     keep = F.col(arm).isNotNull() & ~((F.col(arm) == 0) & F.coalesce(F.col("__close"), F.lit(False)))
     return flagged.where(keep).select(*table.columns)
-
-

@@ -9,13 +9,12 @@ any order, repeat responses or be run again after a stop.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.plans.payments import LAST_MONTH, LAUNCH_MONTH, parse_responses
-from panelkit.session import ensure_checkpoint_dir, reliable_checkpoint
+from panelkit.session import fresh_path, reliable_checkpoint
 from panelkit.sources import Tables
 from panelkit.sources.monthly import MonthlyResponses
 from panelkit.sources.sinks import replace_partitions, table_exists
@@ -73,7 +72,7 @@ def refresh_from_service(spark: SparkSession, address: str, target: str, first:
 
 def payments_annual_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     """The annual table from all landed response texts, stored by year in a folder of its own."""
-    target = os.path.join(ensure_checkpoint_dir(spark), f"annual-{uuid.uuid4().hex}")
+    target = fresh_path(spark, "annual")
     table = refresh_annual(Tables(spark, folder).pix_json.select("data_base", "fetched_at", "corpo"), target)
     if table is None:
         return spark.createDataFrame([], "MunicipioIBGE bigint, SiglaUF string, ano int, Quantidade bigint, Valor double, meses bigint")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from panelkit.plans import covariates, effects, jobs, matching, payments, registry, study
-from panelkit.session import build_session
+from panelkit.session import build_session, intermediates_removed
 from panelkit.sources import write_table
 
 # Each table with its job, and whether an empty result leaves the previous table in place.
@@ -37,11 +37,13 @@ OUTPUTS = {
 
 def write_outputs(spark: SparkSession, folder: str, target: str, names: Sequence[str] = tuple(OUTPUTS)) -> dict[str, int]:
     """Write the named results over the tables in ``folder`` as ``target/NAME.parquet`` and
-    return how many rows each got (0 where an empty result left the previous table)."""
+    return how many rows each got (0 where an empty result left the previous table).  Tables that a
+    job writes on the way are deleted once its result stands."""
     written = {}
     for name in names:
         job, keep_old = OUTPUTS[name]
-        written[name] = write_table(job(spark, folder), os.path.join(target, f"{name}.parquet"), skip_empty=keep_old)
+        with intermediates_removed(spark):
+            written[name] = write_table(job(spark, folder), os.path.join(target, f"{name}.parquet"), skip_empty=keep_old)
     return written
 
 

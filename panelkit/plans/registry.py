@@ -3,9 +3,6 @@ balanced 2016-2024 panel, quarantine lists and the link to payment-adoption arms
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +16,7 @@ from panelkit.functions import (
 )
 from panelkit.functions.sectors import SECTORS, TOTAL
 from panelkit.operators.panel import add_total, balance, grid, running_sum
-from panelkit.session import ensure_checkpoint_dir, reliable_checkpoint
+from panelkit.session import fresh_path, reliable_checkpoint
 from panelkit.sources import Tables, read_positional_csv, read_shards, select_by_position, split_lines
 from panelkit.sources.sinks import latest_per_key, upsert_table
 
@@ -285,8 +282,7 @@ def simples_bad_dates_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def mei_lifespans_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     """The release merged into a fresh lifespan table."""
-    target = os.path.join(ensure_checkpoint_dir(spark), f"lifespans-{uuid.uuid4().hex}")
-    return merge_lifespans(spark, Tables(spark, folder).simples, target)
+    return merge_lifespans(spark, Tables(spark, folder).simples, fresh_path(spark, "lifespans"))
 
 
 def mei_panel_with_arms_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -48,6 +50,36 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+# Paths made since each open ``intermediates_removed`` began.
+_made: list[list[str]] = []
+
+
+def fresh_path(spark: SparkSession, kind: str) -> str:
+    """A path in the reliable checkpoint folder that nothing else uses."""
+    path = os.path.join(ensure_checkpoint_dir(spark), f"{kind}-{uuid.uuid4().hex}")
+    for paths in _made[-1:]:
+        paths.append(path)
+    return path
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
+
+
+@contextmanager
+def intermediates_removed(spark: SparkSession) -> Iterator[None]:
+    """Delete, at the end, what is written to fresh paths of the checkpoint folder in between.
+
+    Write results elsewhere before the end: DataFrames that read an intermediate table fail afterwards."""
+    _made.append([])
+    try:
+        yield
+    finally:
+        for path in _made.pop():
+            _delete(spark, path)
+
+
 def reliable_checkpoint(df):
     """Materialise ``df`` as a Parquet table in the reliable checkpoint folder and read it
     back, cutting its lineage.
@@ -57,7 +89,7 @@ def reliable_checkpoint(df):
     product of its inputs', so in a loop that joins its state with itself every round the
     estimate's digits multiply each round until planning stalls."""
     spark = df.sparkSession
-    path = os.path.join(ensure_checkpoint_dir(spark), f"table-{uuid.uuid4().hex}")
+    path = fresh_path(spark, "table")
     df.write.parquet(path)
     return spark.read.parquet(path)
 
@@ -71,10 +103,9 @@ class LoopTable:
         self.path: str | None = None
 
     def write(self, df):
-        path = os.path.join(ensure_checkpoint_dir(self.spark), f"round-{uuid.uuid4().hex}")
+        path = fresh_path(self.spark, "round")
         df.write.parquet(path)
         if self.path:
-            old = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
-            old.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+            _delete(self.spark, self.path)
         self.path = path
         return self.spark.read.parquet(path)

@@ -8,9 +8,9 @@ Table, totals and quarantine come into force together, by one commit per batch,
 any moment and the replay that follows change nothing; the stream's own checkpoint records
 which files were processed, so nothing is lost or read twice.
 
-Per-state monthly totals are kept beside the table: after each merge the groups touched
-by the batch (their old and new states) are recomputed from the merged table and replaced,
-so a revised entry replaces its earlier contribution instead of adding to it.
+Per-state monthly totals are kept beside the table.  Both are stored by month, and a batch
+replaces the months it has entries for: their totals are taken from the merged entries, so a
+revised entry replaces its earlier contribution instead of adding to it.
 """
 
 from __future__ import annotations
@@ -18,12 +18,13 @@ from __future__ import annotations
 import json
 import os
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.plans.payments import ENVELOPE_SCHEMA
-from panelkit.session import ensure_checkpoint_dir
+from panelkit.session import fresh_path
 from panelkit.sources.sinks import read_commit, write_commit
 from panelkit.sources.tables import Tables
 
@@ -31,6 +32,8 @@ KEY = ["AnoMes", "Municipio_Ibge"]
 STORED = ["AnoMes", "Municipio_Ibge", "Municipio", "Estado_Ibge", "Estado", "QT_PagadorPF", "VL_PagadorPF",
           "QT_PagadorPJ", "VL_PagadorPJ", "fetched_at"]
 TOTAL_KEY = ["AnoMes", "Estado_Ibge"]
+# Stands for a missing month in the names of stored months.
+NO_MONTH = 0
 
 
 def flatten_responses(responses: DataFrame) -> DataFrame:
@@ -55,52 +58,45 @@ def state_month_totals(table: DataFrame) -> DataFrame:
     )
 
 
-def read_part(spark: SparkSession, target: str, part: str) -> DataFrame | None:
-    """The committed ``table``, ``totals`` or ``quarantine`` of an ingestion; None if it has none."""
-    versions = json.loads(read_commit(spark, target) or "{}").get(part)
-    return spark.read.parquet(*[os.path.join(target, part, version) for version in versions]) if versions else None
+def read_part(spark: SparkSession, target: str, part: str, months: Sequence[int] | None = None) -> DataFrame | None:
+    """The committed ``table``, ``totals`` or ``quarantine`` of an ingestion, all of it or the given
+    months only; None if there is nothing."""
+    stored = json.loads(read_commit(spark, target) or "{}").get(part, {})
+    found = [folder for month, folder in stored.items() if months is None or int(month) in months]
+    return spark.read.parquet(*[os.path.join(target, part, folder) for folder in found]) if found else None
 
 
 def upsert_payment_batch(batch: DataFrame, batch_id: int, target: str) -> None:
     """Merge one micro-batch of landed responses into the keyed table and its totals.
 
-    Table, totals and quarantine are written as new versions and come into force together, by
-    one commit that also holds the batch's number.  A batch that was committed before is
-    skipped; one that stopped before its commit leaves nothing that counts."""
+    Only the months that the batch has entries for are read and written.  Their new folders, in table
+    and totals, come into force together with the quarantine, by one commit that also holds the
+    batch's number.  A batch that was committed before is skipped; one that stopped before its commit
+    leaves nothing that counts."""
     spark = batch.sparkSession
-    commit = json.loads(read_commit(spark, target) or '{"batch": -1, "quarantine": []}')
+    commit = json.loads(read_commit(spark, target) or '{"batch": -1}')
     if batch_id <= commit["batch"]:
         return
-
-    def write(part: str, df: DataFrame) -> DataFrame:
-        version = uuid.uuid4().hex
-        df.write.parquet(os.path.join(target, part, version))
-        commit[part] = (commit["quarantine"] if part == "quarantine" else []) + [version]
-        return spark.read.parquet(os.path.join(target, part, version))
-
-    current, old = read_part(spark, target, "table"), read_part(spark, target, "totals")
     rows = flatten_responses(batch)
-    unknown = rows.where(F.col("Municipio_Ibge").isNull())
+    unknown, known = rows.where("Municipio_Ibge is null"), rows.where("Municipio_Ibge is not null")
     if not unknown.isEmpty():
-        write("quarantine", unknown)
-    incoming = _winner(rows.where(F.col("Municipio_Ibge").isNotNull()))
-    if current is None:
-        merged, touched = incoming, incoming.select(*TOTAL_KEY)
-    else:
-        keys = incoming.select(*KEY)
-        replaced = current.join(keys, KEY, "left_semi")
-        merged = current.join(keys, KEY, "left_anti").unionByName(_winner(replaced.unionByName(incoming.select(*current.columns))))
-        touched = replaced.select(*TOTAL_KEY).unionByName(incoming.select(*TOTAL_KEY))
-    table = write("table", merged.select(*STORED))
-    touched = touched.distinct()
-    # Null state codes form their own group, so keys are compared null-safe.
-    def same(df: DataFrame):
-        return (df["AnoMes"] == touched["AnoMes"]) & df["Estado_Ibge"].eqNullSafe(touched["Estado_Ibge"])
-
-    totals = state_month_totals(table.join(touched, same(table), "left_semi"))
-    if old is not None:
-        totals = old.join(touched, same(old), "left_anti").unionByName(totals)
-    write("totals", totals)
+        version = uuid.uuid4().hex
+        unknown.write.parquet(os.path.join(target, "quarantine", version))
+        commit["quarantine"] = commit.get("quarantine", {}) | {str(batch_id): version}
+    month = F.coalesce(F.col("AnoMes").cast("bigint"), F.lit(NO_MONTH))
+    months = [row.month for row in known.select(month.alias("month")).distinct().collect()]
+
+    def write(part: str, df: DataFrame) -> None:
+        version = uuid.uuid4().hex
+        dealt = df.withColumn("month", month).hint("rebalance", "month")
+        dealt.write.partitionBy("month").parquet(os.path.join(target, part, version))
+        commit[part] = commit.get(part, {}) | {str(m): f"{version}/month={m}" for m in months}
+
+    if months:
+        current = read_part(spark, target, "table", months)
+        write("table", _winner(known if current is None else known.unionByName(current)).select(*STORED))
+        merged = spark.read.parquet(*[os.path.join(target, "table", commit["table"][str(m)]) for m in months])
+        write("totals", state_month_totals(merged))
     write_commit(spark, target, json.dumps(commit | {"batch": batch_id}))
 
 
@@ -113,16 +109,19 @@ def run_payment_stream(spark: SparkSession, source: str, target: str, files_per_
     query.awaitTermination()
 
 
-def stream_target(spark: SparkSession) -> str:
-    """A fresh folder for one ingestion run under the session's reliable checkpoint folder."""
-    return os.path.join(ensure_checkpoint_dir(spark), f"payment-stream-{uuid.uuid4().hex}")
+def ingest_landed(spark: SparkSession, folder: str) -> str:
+    """Stream the landed responses of ``folder`` into a fresh target, and return it."""
+    target = fresh_path(spark, "payment-stream")
+    run_payment_stream(spark, Tables(spark, folder).stream_path("pix_envelope"), target)
+    return target
 
 
 def payments_stream_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landed responses of ``folder`` into a fresh keyed table and return it."""
-    target = stream_target(spark)
-    run_payment_stream(spark, Tables(spark, folder).stream_path("pix_envelope"), target)
-    return read_part(spark, target, "table").select(
+    table = read_part(spark, ingest_landed(spark, folder), "table")
+    if table is None:
+        table = flatten_responses(spark.createDataFrame([], ENVELOPE_SCHEMA))
+    return table.select(
         F.col("AnoMes").cast("int"), F.col("Municipio_Ibge").cast("long"), "Municipio",
         F.col("Estado_Ibge").cast("long"), "Estado", "QT_PagadorPF", "VL_PagadorPF", "QT_PagadorPJ", "VL_PagadorPJ",
         "fetched_at")
@@ -130,9 +129,10 @@ def payments_stream_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def payments_state_month_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landed responses of ``folder`` and return the per-state monthly totals."""
-    target = stream_target(spark)
-    run_payment_stream(spark, Tables(spark, folder).stream_path("pix_envelope"), target)
-    return read_part(spark, target, "totals").select(
+    totals = read_part(spark, ingest_landed(spark, folder), "totals")
+    if totals is None:
+        totals = state_month_totals(flatten_responses(spark.createDataFrame([], ENVELOPE_SCHEMA)))
+    return totals.select(
         F.col("AnoMes").cast("int"), F.col("Estado_Ibge").cast("long"), F.col("n_municipios").cast("long"),
         F.col("qt_pagador_pf").cast("long"), F.col("vl_pagador_pf").cast("double"))
 

@@ -41,6 +41,16 @@ def test_pairs_across_date_line_and_pole(spark):
     assert got == {("a", "b"), ("p", "q")}
 
 
+def test_pairs_of_crowds_and_missing_places(spark):
+    places = [(0.0, 0.0), (-0.0, 0.0), (0.1, 0.1), (0.1, 0.1), (5.0, 5.0), (None, 0.0), (None, 0.0)]
+    left = spark.createDataFrame([(i, *place) for i, place in enumerate(places)] + [(0, 0.0, 0.0)], "id int, longitude double, latitude double")
+    right = left.where("id < 6")
+    near = {0: {0, 1, 2, 3}, 1: {0, 1, 2, 3}, 2: {0, 1, 2, 3}, 3: {0, 1, 2, 3}, 4: {4}}
+    want = sorted((a, b) for a, found in near.items() for b in found for _ in range((1 + (a == 0)) * (1 + (b == 0))))
+    assert sorted((r.l_id, r.r_id) for r in pairs_within(left, right, 30.0).collect()) == want
+    assert sorted(r.id for r in pairs_within(left, right, 30.0, how="left_semi").collect()) == [0, 0, 1, 2, 3, 4]
+
+
 def test_nearest_matches_brute_force(spark):
     import random
 

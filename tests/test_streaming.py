@@ -1,3 +1,4 @@
+import json
 import os
 
 import pytest
@@ -5,6 +6,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from panelkit.plans.payments import ENVELOPE_SCHEMA
+from panelkit.sources.sinks import read_commit
 from panelkit.streaming import payments as stream
 from tests.oracle import assert_same, duck
 
@@ -77,3 +79,24 @@ def test_stop_before_the_commit_and_replay(spark, scratch, monkeypatch, writes):
         assert same_rows(stream.read_part(spark, f"{scratch}/stopped", part), stream.read_part(spark, f"{scratch}/once", part))
     totals = {r.Estado_Ibge: r.qt_pagador_pf for r in stream.read_part(spark, f"{scratch}/stopped", "totals").collect()}
     assert totals == {2: 7}
+
+
+def test_batches_leave_other_months_alone(spark, scratch):
+    # Responses made up for the test; the last batch has an entry without a month, twice.
+    other, timeless = [("202102", 1, [(202102, 10, 1, 3)])], [(None, 3, [(None, 10, 1, 4)])]
+    folders = []
+    for k, rows in enumerate((FIRST, other, SECOND, timeless, timeless, [("202101", 9, [])])):
+        stream.upsert_payment_batch(responses(spark, rows), k, scratch)
+        folders.append(json.loads(read_commit(spark, scratch))["table"])
+    assert folders[2]["202102"] == folders[1]["202102"] and folders[2]["202101"] != folders[1]["202101"]
+    assert folders[5] == folders[4]
+    found = {(r.AnoMes, r.Municipio_Ibge): r.QT_PagadorPF for r in stream.read_part(spark, scratch, "table").collect()}
+    assert found == {(202101, 10): 6, (202101, 11): 1, (202102, 10): 3, (None, 10): 4}
+    assert stream.read_part(spark, scratch, "table").count() == 4
+    assert [r.Municipio_Ibge for r in stream.read_part(spark, scratch, "table", [202102]).collect()] == [10]
+
+
+def test_nothing_landed(spark, scratch):
+    spark.createDataFrame([], ENVELOPE_SCHEMA).write.parquet(f"{scratch}/pix_envelope.parquet")
+    assert stream.payments_stream_upsert_job(spark, scratch).count() == 0
+    assert stream.payments_state_month_stream_job(spark, scratch).count() == 0
