@@ -34,10 +34,10 @@ BLOCK_IDS = 65_536
 
 
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    """File system and path of a folder given as a path or URI."""
+    """File system and path of a folder given as a path or URI; ``s3a://``, Spark's name for S3, is ``s3://`` to Arrow."""
     if folder.startswith("file:"):
         return fs.LocalFileSystem(), "/" + folder.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(folder)
+    return fs.FileSystem.from_uri("s3://" + folder.removeprefix("s3a://") if folder.startswith("s3a://") else folder)
 
 
 def pack_block(ids: bytes) -> list[bytes]:

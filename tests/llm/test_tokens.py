@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from panelkit.llm.counts import token_counts
 from panelkit.llm.packing import best_fit_decreasing, cut_documents, least_bins, pack_documents
-from panelkit.llm.token_files import BLOCK_IDS, pack_block, read_token_files, unpack_block, write_token_files
+from panelkit.llm.token_files import BLOCK_IDS, open_folder, pack_block, read_token_files, unpack_block, write_token_files
 from panelkit.llm.tokens import tokenizer_path
 from panelkit.sources import Tables
 
@@ -116,3 +116,8 @@ def test_bound_never_exceeds_the_optimum():
         lengths = random.integers(1, 21, 6)
         optimum = fewest_bins(lengths.tolist(), 20)
         assert least_bins(lengths, 20) <= optimum <= best_fit_decreasing(lengths, 20).max() + 1
+
+
+def test_folders_on_s3_by_the_name_spark_gives_them():
+    found, path = open_folder("s3a://corpus/ids?region=eu-west-1")
+    assert (found.type_name, path) == ("s3", "corpus/ids")
