@@ -15,11 +15,12 @@ QUOTED = '"([^"]|"")*"'
 
 def release_fields(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The fields of a release's text lines: empty ones are empty text, and those that a line cut
-    short lacks are null."""
+    short lacks are null.  They leave through a generator, so that filters on them don't split the line again."""
     marks = F.regexp_replace(F.decode("linha", LATIN1), QUOTED, "")
     counted = lines.withColumn("__fields", F.length(marks) - F.length(F.replace(marks, F.lit(";"), F.lit(""))) + 1)
     split = split_lines(counted, "linha", dict(enumerate(columns)), len(columns), keep=["__fields"])
-    return split.select(*[F.when(F.col("__fields") > place, F.coalesce(c, F.lit(""))).alias(c) for place, c in enumerate(columns)])
+    fields = [F.when(F.col("__fields") > place, F.coalesce(c, F.lit(""))).alias(c) for place, c in enumerate(columns)]
+    return split.select(F.inline(F.array(F.struct(*fields))))
 
 
 def changed_records(loaded: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -31,23 +32,25 @@ def changed_records(loaded: DataFrame, new: DataFrame, key: Sequence[str]) -> Da
     meet in one shuffle on the key, and equal rows are merged before it."""
     key = list(key)
     columns = [c for c in loaded.columns if c not in key]
-    old = loaded.select(*[F.coalesce(c, F.lit("")).alias(c) for c in loaded.columns], F.lit(False).alias("new"))
-    both = old.unionByName(new.select(*loaded.columns, F.lit(True).alias("new")))
+    old = loaded.select(*[F.coalesce(c, F.lit("")).alias(c) for c in loaded.columns], F.lit(False).alias("__new"))
+    both = old.unionByName(new.select(*loaded.columns, F.lit(True).alias("__new")))
     full = both.where(" and ".join(f"`{k}` <> ''" for k in key))
-    records = full.groupBy(*key).agg(F.collect_set(F.struct("new", *columns)).alias("rows"))
+    fields = F.array(*columns)
+    records = full.groupBy(*key).agg(F.collect_set(F.when(~F.col("__new"), fields)).alias("__before"), F.collect_set(F.when(F.col("__new"), fields)).alias("__after"))
 
-    def values(column: str, of_new: bool) -> Column:
-        side = F.filter("rows", lambda row: row["new"] == F.lit(of_new))
-        return F.array_sort(F.array_distinct(F.array_compact(F.transform(side, lambda row: row[column]))))
+    def values(rows: str, place: Column) -> Column:
+        return F.sort_array(F.array_distinct(F.array_compact(F.transform(rows, lambda row: row[place]))))
 
-    def name_if_changed(column: str) -> Column:
-        before, after = values(column, False), values(column, True)
-        return F.when((F.size(before) > 0) & (F.size(after) > 0) & (before != after), F.lit(column))
+    def changed(_: Column, place: Column) -> Column:
+        before, after = values("__before", place), values("__after", place)
+        return (F.size(before) > 0) & (F.size(after) > 0) & (before != after)
 
-    in_old, in_new = (F.exists("rows", lambda row: row["new"] == F.lit(side)) for side in (False, True))
-    fields = F.when(in_old & in_new, F.array_compact(F.array(*map(name_if_changed, columns)))).otherwise(F.array().cast("array<string>"))
+    in_old, in_new = F.size("__before") > 0, F.size("__after") > 0
+    names = F.when(in_old & in_new, F.filter(F.array(*map(F.lit, columns)), changed)).otherwise(F.array().cast("array<string>"))
     change = F.when(~in_old, "nova").when(~in_new, "removida").when(F.size("campos") > 0, "alterada")
-    return records.withColumn("campos", fields).select(*key, change.alias("mudanca"), "campos").where("mudanca is not null")
+    # The generator keeps the filter below from comparing every record twice.
+    compared = records.select(*key, "__before", "__after", F.inline(F.array(F.struct(names.alias("campos")))))
+    return compared.select(*key, change.alias("mudanca"), "campos").where("mudanca is not null")
 
 
 def register_release_changes(simples: DataFrame, establishments: DataFrame, simples_lines: DataFrame, establishment_lines: DataFrame) -> DataFrame:

@@ -38,6 +38,15 @@ def test_a_release_equals_itself(spark, data_root):
     assert register_release_changes(t["simples"], t["estabelecimentos"], *lines).isEmpty()
 
 
+def test_lines_are_split_and_records_compared_once(spark, capsys):
+    loaded = spark.createDataFrame([("01", "0001", "a")], "cnpj_basico string, cnpj_ordem string, nome string")
+    simples, lines = loaded.drop("cnpj_ordem"), lines_of(spark, [("E1", ["01", "0001", "b"])])
+    register_release_changes(simples, loaded, lines, lines).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("from_csv(") == 2
+    assert not [line for line in plan.splitlines() if "Filter" in line and ("from_csv(" in line or "array_distinct(" in line)]
+
+
 def test_survival_curve(spark):
     rows = [(1, "antes", 0, True), (1, "antes", 2, True), (1, "antes", 2, False), (1, "antes", 3, True), (0, "depois", 1, False)]
     got = {(r.treat_quintil, r.tempo): tuple(r)[3:] for r in survival_curve(spark.createDataFrame(rows, "treat_quintil int, inicio string, duracao int, saiu boolean")).collect()}
