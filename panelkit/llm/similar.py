@@ -30,6 +30,8 @@ KEYS = 24
 LEAF = 64
 FAN = 4
 MEETING_ROWS = 2000
+# Texts whose n-grams a worker holds at once.
+PIECE = 500
 BLOCK_BITS = 1 << 23
 # Bits of the filter that lets only wanted documents pass a scan: 8 MB, whatever their number.
 FILTER_BITS = 1 << 26
@@ -100,6 +102,13 @@ def filter_of(members: DataFrame) -> np.ndarray:
     return marks.ravel()
 
 
+def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches."""
+    for batch in batches:
+        for at in range(0, len(batch), PIECE):
+            yield batch.slice(at, PIECE)
+
+
 class Node:
     """Members of a signature tree with equal or adjacent sizes."""
 
@@ -205,7 +214,7 @@ def similar_groups(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", t
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = word_codes()
-        for batch in batches:
+        for batch in pieces(batches):
             sets = [gram_set(known.of(value.as_py().encode().split())) for value in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -224,7 +233,7 @@ def similar_groups(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", t
 
         def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known = word_codes()
-            for batch in batches:
+            for batch in pieces(batches):
                 places = batch.column(2).to_numpy()
                 batch = batch.filter(pa.array(marks.value[places >> 3] >> (places & 7) & 1 > 0))
                 grams = [gram_set(known.of(value.as_py().encode().split())).tobytes() for value in batch.column(1)]

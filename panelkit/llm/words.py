@@ -14,7 +14,7 @@ class WordCodes(dict):
     """Codes of words (runs of bytes other than space, tab and line breaks), remembered per
     worker.  The memory is emptied when it holds ``limit`` words; codes never change."""
 
-    def __init__(self, limit: int = 1_000_000):
+    def __init__(self, limit: int = 250_000):
         super().__init__()
         self.limit = limit
 

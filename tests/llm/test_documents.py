@@ -16,7 +16,7 @@ from panelkit.llm.copies import DOCUMENT_COPIES_SQL, document_copies_job, mark_c
 from panelkit.llm.language import LanguageModel, fit_languages, held_out, predict_languages, text_features, training_texts
 from panelkit.llm.mixing import mix_sources
 from panelkit.llm.repeats import remove_repeats
-from panelkit.llm.similar import possible_partners, sign, similar_groups
+from panelkit.llm.similar import PIECE, pieces, possible_partners, sign, similar_groups
 from panelkit.sources import Tables
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -225,3 +225,10 @@ def test_empty_tables(docs):
     none = docs.where("false")
     for operator in (mark_copies, similar_groups, remove_repeats):
         assert operator(none).count() == 0
+
+
+def test_similar_texts_are_read_in_small_pieces():
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(2 * PIECE + 1)})
+    parts = list(pieces(iter([batch, batch.slice(0, 0)])))
+    assert [len(part) for part in parts] == [PIECE, PIECE, 1]
+    assert pa.Table.from_batches(parts).to_pydict() == batch.to_pydict()
